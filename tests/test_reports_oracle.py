@@ -1,10 +1,12 @@
 """The eight reports against their SQL statements on the sample folders."""
 
+import os
+
 import pytest
 
 from socialframe.plans import reports
 from socialframe.tables import load_table
-from tests.conftest import assert_same_rows, duckdb_rows
+from tests.conftest import assert_same_rows, data_root, duckdb_rows
 
 CASES = [
     ("nationality_profiles", lambda t: reports.profiles_by_nationality(t["profiles"]), reports.NATIONALITY_PROFILES_SQL),
@@ -23,7 +25,9 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, sf01, name, build, sql):
-    tables = {n: load_table(spark, sf01, n) for n in ("profiles", "friendships", "access_log")}
-    assert_same_rows(build(tables), duckdb_rows(sf01, sql))
+def test_report_matches_sql(spark, folder_name, name, build, sql):
+    folder = os.path.join(data_root(), folder_name)
+    tables = {n: load_table(spark, folder, n) for n in ("profiles", "friendships", "access_log")}
+    assert_same_rows(build(tables), duckdb_rows(folder, sql))
