@@ -206,27 +206,21 @@ def run_all_reports(
 ) -> DataFrame:
     """Run and write all eight reports in one session; returns a run summary.
 
-    The three tables are read once each. The log feeds four reports and the
-    friendships three, so both are persisted for the run (to memory and
-    disk, spilling as needed) and released at the end. Returns one row per
-    report with its folder and row count, counted from the written folders.
+    The tables are not cached: each report reads only the one to three
+    columns it needs, and a pruned Parquet scan is cheaper than keeping every
+    column of the log in executor memory. Returns one row per report with
+    its folder and row count, counted from the written folders.
     """
     spark = profiles.sparkSession
     out = out_dir.rstrip("/")
-    friendships = friendships.persist()
-    access_log = access_log.persist()
-    try:
-        nationality_profiles_job(profiles, f"{out}/nationality_profiles", nationality)
-        top_pages_job(profiles, access_log, f"{out}/top_pages", k)
-        nationality_counts_job(profiles, f"{out}/nationality_counts")
-        friend_counts_job(profiles, friendships, f"{out}/friend_counts")
-        access_summary_job(profiles, access_log, f"{out}/access_summary")
-        unvisited_friends_job(friendships, access_log, f"{out}/unvisited_friends")
-        inactive_profiles_job(profiles, access_log, f"{out}/inactive_profiles", idle_minutes)
-        popular_users_job(friendships, f"{out}/popular_users")
-    finally:
-        friendships.unpersist()
-        access_log.unpersist()
+    nationality_profiles_job(profiles, f"{out}/nationality_profiles", nationality)
+    top_pages_job(profiles, access_log, f"{out}/top_pages", k)
+    nationality_counts_job(profiles, f"{out}/nationality_counts")
+    friend_counts_job(profiles, friendships, f"{out}/friend_counts")
+    access_summary_job(profiles, access_log, f"{out}/access_summary")
+    unvisited_friends_job(friendships, access_log, f"{out}/unvisited_friends")
+    inactive_profiles_job(profiles, access_log, f"{out}/inactive_profiles", idle_minutes)
+    popular_users_job(friendships, f"{out}/popular_users")
     parts = [
         spark.read.text(f"{out}/{name}").select(
             F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path")
