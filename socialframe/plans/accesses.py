@@ -20,7 +20,7 @@ from socialframe.functions import event_date, event_time, normalise_label
 from socialframe.operators.accesses import distinct_accesses, friend_pairs, pair_visits, undirected_pairs
 from socialframe.operators.relational import above_mean, top_k, top_k_per_group
 from socialframe.plans.reports import page_counts, top_pages_ranked
-from socialframe.session import checkpoint_root
+from socialframe.session import materialize
 from socialframe.tables import load_table
 
 MINUTES_PER_DAY = 1440
@@ -242,8 +242,7 @@ def visitor_sessions(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     # Both the session totals and the page counts read the minute-level
     # assignment; writing it once to the checkpoint folder avoids computing
     # the window twice and cuts the lineage.
-    checkpoint_root(access_log.sparkSession)
-    starts = starts.select("by_who", "access_time", "n_accesses", "session_no").checkpoint(eager=True)
+    starts = materialize(starts.select("by_who", "access_time", "n_accesses", "session_no"), "sessions")[0]
     sessions = starts.groupBy("by_who", "session_no").agg(
         F.max("access_time").alias("start_age"),
         F.min("access_time").alias("end_age"),

@@ -52,3 +52,42 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one job's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "state"):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input once (an
+    eager ``checkpoint()`` of an uncached frame computes it twice) and keeps
+    it columnar and compressed. Returns the re-read frame and its path.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (intermediate state)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class RunState:
+    """Intermediate tables of one run; ``release`` deletes those no longer needed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.purpose = purpose
+        self.paths: list[str] = []
+
+    def keep(self, df):
+        out, path = materialize(df, self.purpose)
+        self.paths.append(path)
+        return out
+
+    def release_all_but(self, last: int) -> None:
+        """Delete all but the ``last`` newest tables written by this run."""
+        while len(self.paths) > last:
+            remove_own_folder(self.spark, self.paths.pop(0))
