@@ -209,14 +209,13 @@ def global_position(df: DataFrame, order: list[Column], rank_col: str = "positio
     partition, so broadcasting them is bounded). The position is the offset
     plus the row's index inside its partition.
     """
-    from socialframe.session import checkpoint_root
+    from socialframe.session import materialize
 
-    checkpoint_root(df.sparkSession)
-    sorted_rows = (
+    sorted_rows, _ = materialize(
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("__mono", F.monotonically_increasing_id()),
+        "positions",
     )
     sizes = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
