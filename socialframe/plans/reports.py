@@ -18,6 +18,7 @@ from socialframe.operators.relational import (
     above_mean,
     attach_counts,
     count_by,
+    count_distinct_by,
     degree,
     filter_equals,
     min_above,
@@ -93,6 +94,21 @@ def access_summary(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
     return joined.withColumn("summary", access_summary_line())
 
 
+def access_summary_three_way(profiles: DataFrame, access_log: DataFrame, strategy: str | None = None) -> DataFrame:
+    """The access summary as a three-way join of profiles, totals and distinct counts.
+
+    Same rows as :func:`access_summary`; the two counts are separate
+    aggregates attached by chained left joins on the visitor id, which the
+    planner runs over one shared partitioning.
+    """
+    totals = access_log.groupBy(F.col("by_who").alias("id")).agg(F.count(F.lit(1)).alias("total_accesses"))
+    distinct = count_distinct_by(
+        access_log.withColumnRenamed("by_who", "id"), "id", "what_page", "distinct_pages"
+    )
+    joined = attach_counts(profiles.select("id", "name"), totals, distinct, on="id", strategy=strategy)
+    return joined.withColumn("summary", access_summary_line())
+
+
 def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Distinct ordered friend pairs ``(id, friend_id)`` where id never visited friend_id.
 
@@ -306,6 +322,28 @@ def popular_users_report(spark, folder):
     return popular_users_job(friendships, _out(spark, "popular_users"))
 
 
+def friend_counts_merge_join(spark, folder):
+    """Friend counts with a shuffled sort-merge join of counts and profiles."""
+    profiles, friendships = _tables(spark, folder, "profiles", "friendships")
+    return friend_counts(profiles, friendships, strategy="merge")
+
+
+def friend_counts_broadcast_join(spark, folder):
+    """Friend counts with the count table broadcast to every task.
+
+    Only for count tables known to fit in executor memory; the planner's
+    size check is bypassed by the hint.
+    """
+    profiles, friendships = _tables(spark, folder, "profiles", "friendships")
+    return friend_counts(profiles, friendships, strategy="broadcast")
+
+
+def access_summary_three_way_join(spark, folder):
+    """Access summary from separate total and distinct aggregates joined to profiles."""
+    profiles, access_log = _tables(spark, folder, "profiles", "access_log")
+    return access_summary_three_way(profiles, access_log)
+
+
 def all_reports_run(spark, folder):
     """Load the three tables once and write all eight reports."""
     profiles, friendships, access_log = _tables(spark, folder, "profiles", "friendships", "access_log")
