@@ -225,7 +225,8 @@ def run_all_reports(
     The tables are not cached: each report reads only the one to three
     columns it needs, and a pruned Parquet scan is cheaper than keeping every
     column of the log in executor memory. Returns one row per report with
-    its folder and row count, counted from the written folders.
+    its folder and row count, counted from the written folders (eight
+    numbers reach the driver).
     """
     spark = profiles.sparkSession
     out = out_dir.rstrip("/")
@@ -237,16 +238,8 @@ def run_all_reports(
     unvisited_friends_job(friendships, access_log, f"{out}/unvisited_friends")
     inactive_profiles_job(profiles, access_log, f"{out}/inactive_profiles", idle_minutes)
     popular_users_job(friendships, f"{out}/popular_users")
-    parts = [
-        spark.read.text(f"{out}/{name}").select(
-            F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path")
-        )
-        for name in REPORT_NAMES
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("report", "path").agg(F.count(F.lit(1)).alias("n_rows"))
+    summary = [(name, f"{out}/{name}", spark.read.text(f"{out}/{name}").count()) for name in REPORT_NAMES]
+    return spark.createDataFrame(summary, "report string, path string, n_rows bigint")
 
 
 # ------------------------------------------------- entry points over a folder

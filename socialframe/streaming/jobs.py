@@ -51,12 +51,27 @@ def unique_accesses(stream: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> Da
     )
 
 
+# A record's event time is trusted for watermarks up to this far past its
+# arrival; a clock running further ahead cannot move the watermark.
+CLOCK_AHEAD_LIMIT_HOURS = 1
+
+
 def _with_event_time(df: DataFrame) -> DataFrame:
-    """Adds ``event_at`` (no time zone) and ``__event_ts``, its watermarkable twin."""
+    """Adds ``event_at`` (no time zone) and ``__event_ts`` for watermarks.
+
+    ``__event_ts`` is the event time capped at arrival plus
+    ``CLOCK_AHEAD_LIMIT_HOURS``, as a time-zone-aware timestamp. One record
+    with a clock far ahead would otherwise push the watermark past every
+    record still to come and make them all look late.
+    """
+    capped = F.least(
+        F.col("event_at"),
+        F.timestamp_add("HOUR", F.lit(CLOCK_AHEAD_LIMIT_HOURS), F.col("received_at")),
+    )
     return (
         df.where(F.col("access_time").isNotNull())
         .withColumn("event_at", event_time())
-        .withColumn("__event_ts", F.col("event_at").cast("timestamp"))
+        .withColumn("__event_ts", F.coalesce(capped, F.col("event_at")).cast("timestamp"))
     )
 
 
@@ -105,14 +120,29 @@ def start_page_counts_hourly(stream: DataFrame, sink_root: str, checkpoint: str,
     # dedup state and the window state are both dropped ``lateness`` after
     # the event.
     rows = _with_event_time(stream.where(F.col("what_page").isNotNull()))
+    # State is grouped by the hour of the capped time, which evicts it; the
+    # true event hour is a key of its own and is what the result reports.
     agg = (
         rows.withWatermark("__event_ts", lateness)
         .dropDuplicates(["access_id", "__event_ts"])
-        .groupBy("what_page", F.window("__event_ts", "1 hour").alias("w"))
+        .groupBy(
+            "what_page",
+            F.window("__event_ts", "1 hour").alias("w"),
+            F.date_trunc("hour", F.col("event_at")).alias("window_start"),
+        )
         .agg(F.count(F.lit(1)).alias("n_accesses"))
-        .select("what_page", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_accesses")
+        .select("what_page", "window_start", F.col("w.start").alias("state_hour"), "n_accesses")
+    )
+    return _start_upsert(agg, sink_root, ["what_page", "window_start", "state_hour"], checkpoint, trigger)
+
+
+def read_page_counts_hourly(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Hourly page counts: the state hours of an event hour are added up."""
+    schema = T.StructType(
+        HOURLY_SCHEMA.fields[:2] + [T.StructField("state_hour", T.TimestampType()), HOURLY_SCHEMA.fields[2]]
     )
-    return _start_upsert(agg, sink_root, ["what_page", "window_start"], checkpoint, trigger)
+    parts = KeyedUpsertSink(sink_root, ["what_page", "window_start", "state_hour"]).read(spark, schema)
+    return parts.groupBy("what_page", "window_start").agg(F.sum("n_accesses").cast("bigint").alias("n_accesses"))
 
 
 LAST_SEEN_SCHEMA = T.StructType(
