@@ -167,6 +167,59 @@ def dangling_references(profiles: DataFrame, friendships: DataFrame, access_log:
     ).distinct()
 
 
+def nationality_friendship_matrix(profiles: DataFrame, friendships: DataFrame) -> DataFrame:
+    """Friendship record ends from members of each nationality to each nationality.
+
+    Every record counts once in each direction (a self-loop twice);
+    ``member_nationality`` and ``friend_nationality`` are null when the id
+    has no profile or the profile's nationality is null. Records are first
+    folded to (member, friend) counts and then to (nationality, friend)
+    before the friend's lookup, so the celebrity reaches that join as one
+    row per nationality.
+    """
+    pairs = symmetric_edges(friendships).groupBy("id", "friend_id").agg(F.count(F.lit(1)).alias("n"))
+    nat = profiles.select("id", "nationality")
+    by_member = (
+        pairs.join(nat.withColumnRenamed("nationality", "member_nationality"), "id", "left")
+        .groupBy("member_nationality", "friend_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    return (
+        by_member.join(
+            nat.withColumnRenamed("id", "friend_id").withColumnRenamed("nationality", "friend_nationality"),
+            "friend_id",
+            "left",
+        )
+        .groupBy("member_nationality", "friend_nationality")
+        .agg(F.sum("n").cast("bigint").alias("n_records"))
+    )
+
+
+def hobby_visit_counts(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
+    """Distinct accesses and distinct visitors per hobby of the page's owner.
+
+    ``hobby`` is null for pages without a profile (page 0 included) or with a
+    null hobby. Accesses are folded to (page, visitor) first; the hot page
+    then meets profiles as a single row.
+    """
+    from socialframe.operators.accesses import pair_visits
+
+    pairs = pair_visits(access_log).select("what_page", "by_who", "n_visits")
+    per_page = pairs.groupBy("what_page").agg(F.sum("n_visits").alias("n_accesses"))
+    hobbies = profiles.select(F.col("id").alias("what_page"), "hobby")
+    accesses = per_page.join(hobbies, "what_page", "left").groupBy("hobby").agg(
+        F.sum("n_accesses").cast("bigint").alias("n_accesses")
+    )
+    visitors = (
+        pairs.join(hobbies, "what_page", "left")
+        .groupBy("hobby")
+        .agg(F.countDistinct("by_who").alias("n_visitors"))
+    )
+    return accesses.join(visitors, accesses["hobby"].eqNullSafe(visitors["hobby"])).select(
+        accesses["hobby"], "n_accesses", "n_visitors"
+    )
+
+
 # ------------------------------------------------- entry points over a folder
 
 
@@ -234,6 +287,16 @@ def hobby_weights_job(spark, folder):
     return hobby_weights(_t(spark, folder, "hobby_list"))
 
 
+def nationality_friendship_matrix_job(spark, folder):
+    """Friendship ends between nationalities."""
+    return nationality_friendship_matrix(_t(spark, folder, "profiles"), _t(spark, folder, "friendships"))
+
+
+def hobby_visit_counts_job(spark, folder):
+    """Accesses and visitors per page owner's hobby."""
+    return hobby_visit_counts(_t(spark, folder, "profiles"), _t(spark, folder, "access_log"))
+
+
 def dangling_references_job(spark, folder):
     """References to ids without a profile."""
     return dangling_references(
@@ -325,3 +388,17 @@ WITH r AS (
 SELECT DISTINCT * FROM r
 WHERE missing_id IS NOT NULL AND missing_id NOT IN (SELECT id FROM profiles)
 """
+
+NATIONALITY_FRIENDSHIP_MATRIX_SQL = """
+WITH e AS (SELECT person_a AS id, person_b AS friend_id FROM friendships
+           UNION ALL SELECT person_b, person_a FROM friendships)
+SELECT m.nationality AS member_nationality, f.nationality AS friend_nationality, count(*) AS n_records
+FROM e LEFT JOIN profiles m ON m.id = e.id LEFT JOIN profiles f ON f.id = e.friend_id
+GROUP BY 1, 2
+"""
+
+HOBBY_VISIT_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT access_id, by_who, what_page FROM access_log WHERE what_page IS NOT NULL)
+SELECT p.hobby, count(*) AS n_accesses, count(DISTINCT a.by_who) AS n_visitors
+FROM a LEFT JOIN profiles p ON p.id = a.what_page GROUP BY 1
+"""

@@ -21,6 +21,8 @@ CASES = [
     (M.country_code_counts_job, M.COUNTRY_CODE_COUNTS_SQL),
     (M.hobby_weights_job, M.HOBBY_WEIGHTS_SQL),
     (M.dangling_references_job, M.DANGLING_REFERENCES_SQL),
+    (M.nationality_friendship_matrix_job, M.NATIONALITY_FRIENDSHIP_MATRIX_SQL),
+    (M.hobby_visit_counts_job, M.HOBBY_VISIT_COUNTS_SQL),
 ]
 
 
