@@ -19,6 +19,11 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # After a shuffle, a sort-merge join whose build-side partitions are all
+    # below this size runs as a hash join instead (no sort of either side);
+    # the size is checked at runtime, so large partitions keep the spilling
+    # sort-merge join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
 }
 
