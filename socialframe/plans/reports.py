@@ -112,17 +112,41 @@ def access_summary_three_way(profiles: DataFrame, access_log: DataFrame, strateg
 def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Distinct ordered friend pairs ``(id, friend_id)`` where id never visited friend_id.
 
-    Both sides are reduced to distinct pairs first (partial aggregation before
-    the shuffle) and the anti-join is keyed on the whole pair, so the
-    celebrity's many records spread over all partitions.
+    Works on unordered pairs: friendships are reduced to distinct (low, high)
+    pairs, and visits are folded onto the same unordered pairs with one flag
+    per direction. A left join on the pair then tells, for each friendship,
+    which of its two directions was never visited, and each such direction
+    is emitted. Both sides are half the size of their ordered forms, both
+    are aggregated before the shuffle, the join is keyed on the whole pair
+    (so the celebrity spreads over all partitions), and no distinct is
+    needed after the join. A self-loop (x, x) is one pair with one direction.
     """
-    pairs = symmetric_edges(friendships).distinct()
+    low, high = F.least("person_a", "person_b"), F.greatest("person_a", "person_b")
+    pairs = friendships.select(low.alias("low"), high.alias("high")).distinct()
     visits = (
         access_log.where(F.col("what_page").isNotNull())
-        .select(F.col("by_who").alias("id"), F.col("what_page").alias("friend_id"))
-        .distinct()
+        .select(
+            F.least("by_who", "what_page").alias("low"),
+            F.greatest("by_who", "what_page").alias("high"),
+            (F.col("by_who") <= F.col("what_page")).alias("up"),
+            (F.col("by_who") >= F.col("what_page")).alias("down"),
+        )
+        .groupBy("low", "high")
+        .agg(F.max("up").alias("up"), F.max("down").alias("down"))
+    )
+    joined = pairs.join(visits, ["low", "high"], "left")
+    up_missing = F.coalesce(F.col("up"), F.lit(False)) == F.lit(False)
+    down_missing = F.coalesce(F.col("down"), F.lit(False)) == F.lit(False)
+    out = F.array_compact(
+        F.array(
+            F.when(up_missing, F.struct(F.col("low").alias("id"), F.col("high").alias("friend_id"))),
+            F.when(
+                down_missing & (F.col("low") != F.col("high")),
+                F.struct(F.col("high").alias("id"), F.col("low").alias("friend_id")),
+            ),
+        )
     )
-    return pair_difference(pairs, visits, ["id", "friend_id"])
+    return joined.select(F.inline(out))
 
 
 def inactive_profiles(
