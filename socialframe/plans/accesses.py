@@ -403,7 +403,7 @@ def monthly_active_users_job(spark, folder):
     return monthly_active_users(_t(spark, folder, "access_log"))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in SQL (DuckDB)
 
 _EVENT = "(TIMESTAMP '2027-01-01 00:00:00' - to_minutes({}))"
 

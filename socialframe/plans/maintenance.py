@@ -205,7 +205,7 @@ def access_log_compaction(spark, folder):
     return compact_access_log(spark, log, target)
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in SQL (DuckDB)
 
 FRIEND_COUNT_TABLE_SQL = """
 SELECT id, count(*) AS n_friends FROM (

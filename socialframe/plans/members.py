@@ -304,7 +304,7 @@ def dangling_references_job(spark, folder):
     )
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in SQL (DuckDB)
 
 _ENDPOINTS = "(SELECT person_a AS id FROM friendships UNION ALL SELECT person_b FROM friendships)"
 

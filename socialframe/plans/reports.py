@@ -367,7 +367,7 @@ def all_reports_run(spark, folder):
     return run_all_reports(profiles, friendships, access_log, _out(spark, "all_reports"))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in SQL (DuckDB)
 #
 # The same results stated in SQL over views named after the tables; the test
 # suite runs them in DuckDB and compares the rows with the Spark jobs.
