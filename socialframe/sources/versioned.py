@@ -79,11 +79,15 @@ class VersionedTable:
         """Ids of the batches merged so far (one small row per batch)."""
         return {r[0] for r in self.read(_BATCHES, _BATCHES_SCHEMA).collect()}
 
-    def commit(self, parts: dict[str, DataFrame], batch_id: str) -> int:
-        """Write ``parts`` as a new version that also records ``batch_id``."""
+    def commit(self, parts: dict[str, DataFrame], batch_id: str, keep_history: bool = True) -> int:
+        """Write ``parts`` as a new version that also records ``batch_id``.
+
+        With ``keep_history`` off only this batch id is recorded, for callers
+        whose batches arrive in order and need only the newest one.
+        """
         taken = self._version_numbers(committed_only=False)
         v = (taken[-1] if taken else 0) + 1
-        merged = sorted(self.merged_batches() | {batch_id})
+        merged = sorted(self.merged_batches() | {batch_id}) if keep_history else [batch_id]
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(self.path(v, name))
         self.spark.createDataFrame([(b,) for b in merged], _BATCHES_SCHEMA).coalesce(1).write.mode(

@@ -1,9 +1,11 @@
 """An exactly-once keyed sink for streaming aggregates in update mode.
 
 Each micro-batch's updated rows are committed as a new version of a
-``VersionedTable`` that records the batch id; a micro-batch replayed after a
-failure finds its id recorded and is skipped. The table is append-only:
-reading it takes, for every key, the row of the newest batch that updated it.
+``VersionedTable`` that records the batch id. Spark replays only the last
+micro-batch that may not have finished, so the newest committed id is all
+the sink keeps: a batch at or below it is skipped. The table is
+append-only: reading it takes, for every key, the row of the newest batch
+that updated it.
 """
 
 from __future__ import annotations
@@ -25,10 +27,14 @@ class KeyedUpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = VersionedTable(spark, self.root)
-        tag = f"micro-batch:{batch_id}"
-        if tag in table.merged_batches():
+        done = [int(t.split(":")[1]) for t in table.merged_batches() if t.startswith("micro-batch:")]
+        if done and batch_id <= max(done):
             return
-        table.commit({"updates": batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))}, tag)
+        table.commit(
+            {"updates": batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))},
+            f"micro-batch:{batch_id}",
+            keep_history=False,
+        )
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current rows: the newest update of every key."""
