@@ -68,9 +68,12 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(v, part))
 
-    def read_all(self, part: str, schema: T.StructType) -> DataFrame:
-        """The union of one part over every committed version (append-only parts)."""
-        paths = [self.path(v, part) for v in self.committed()]
+    def has_part(self, version: int, part: str) -> bool:
+        return self._fs.exists(self._Path(self.path(version, part)))
+
+    def read_all(self, part: str, schema: T.StructType, after: int = 0) -> DataFrame:
+        """The union of one part over committed versions newer than ``after``."""
+        paths = [self.path(v, part) for v in self.committed() if v > after and self.has_part(v, part)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
