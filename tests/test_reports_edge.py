@@ -157,3 +157,18 @@ def test_filters_reach_the_scan(spark, sf01):
     plan = _plan(R.profiles_by_nationality(p))
     assert "PushedFilters: [IsNotNull(nationality), EqualTo(nationality,American)]" in plan
     assert "ReadSchema: struct<name:string,nationality:string,hobby:string>" in plan
+
+
+def test_all_reports_run_writes_every_report(spark, tables, tmp_path):
+    p, f, a = tables
+    out = str(tmp_path / "all")
+    summary = {r["report"]: r["n_rows"] for r in R.run_all_reports(p, f, a, out, k=3).collect()}
+    assert set(summary) == set(R.REPORT_NAMES)
+    assert summary["nationality_profiles"] == 3
+    assert summary["top_pages"] == 2
+    assert summary["friend_counts"] == 6
+    assert summary["unvisited_friends"] == 7
+    assert summary["inactive_profiles"] == 2
+    assert summary["popular_users"] == 2
+    lines = sorted(r[0] for r in spark.read.text(f"{out}/access_summary").collect())
+    assert "Ann Lee\tTotal: 3 , Distinct: 2" in lines
