@@ -22,9 +22,7 @@ from socialframe.operators.relational import (
     degree,
     filter_equals,
     min_above,
-    pair_difference,
     semi_join,
-    symmetric_edges,
     top_k,
 )
 from socialframe.sources.delimited import write_report_tsv

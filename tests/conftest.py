@@ -10,7 +10,7 @@ import math
 import os
 import tempfile
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession

@@ -4,7 +4,6 @@ Python reading of the same rules."""
 import os
 
 import pytest
-from pyspark.sql import types as T
 
 from socialframe.plans import ingest
 from socialframe.schemas import PROFILES_SCHEMA

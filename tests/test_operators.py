@@ -2,11 +2,9 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from socialframe.operators import relational as O
 from socialframe.plans import reports as R
-from socialframe.schemas import PROFILES_SCHEMA
 from socialframe.sources.delimited import read_lookup_csv, read_table_csv, write_table_csv
 from socialframe.tables import load_table
 

@@ -5,7 +5,6 @@ any valid value.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from socialframe.plans import reports as R
 from socialframe.schemas import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, PROFILES_SCHEMA
