@@ -35,3 +35,32 @@ CASES = [
 def test_access_job_matches_sql(spark, folder_name, job, sql):
     folder = os.path.join(data_root(), folder_name)
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql))
+
+
+@pytest.fixture(scope="module")
+def hot_folder(spark, tmp_path_factory):
+    """The sf0.01 tables with a log made hotter for the test: page 17 takes a
+    third of all accesses and member 42 makes another third."""
+    from pyspark.sql import functions as F
+
+    from socialframe.tables import load_table
+
+    src = os.path.join(data_root(), "sf0.01")
+    out = str(tmp_path_factory.mktemp("hot"))
+    for t in ("profiles", "friendships"):
+        load_table(spark, src, t).write.parquet(f"{out}/{t}.parquet")
+    log = load_table(spark, src, "access_log")
+    bucket = F.pmod(F.col("access_id"), F.lit(3))
+    hot = log.select(
+        "access_id",
+        F.when(bucket == 1, F.lit(42).cast("bigint")).otherwise(F.col("by_who")).alias("by_who"),
+        F.when(bucket == 0, F.lit(17).cast("bigint")).otherwise(F.col("what_page")).alias("what_page"),
+        "access_type", "access_time", "received_at",
+    )
+    hot.write.parquet(f"{out}/access_log.parquet")
+    return out
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_access_job_on_hot_keys(spark, hot_folder, job, sql):
+    assert_same_rows(job(spark, hot_folder), duckdb_rows(hot_folder, sql))
