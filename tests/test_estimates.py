@@ -11,9 +11,20 @@ from socialframe.tables import load_table
 from tests.conftest import data_root
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "hot"])
 def log(request, spark):
-    return load_table(spark, os.path.join(data_root(), request.param), "access_log")
+    if request.param != "hot":
+        return load_table(spark, os.path.join(data_root(), request.param), "access_log")
+    # The sf0.01 log made hotter for the test: page 17 takes a third of all
+    # accesses and member 42 makes another third.
+    base = load_table(spark, os.path.join(data_root(), "sf0.01"), "access_log")
+    bucket = F.pmod(F.col("access_id"), F.lit(3))
+    return base.select(
+        "access_id",
+        F.when(bucket == 1, F.lit(42).cast("bigint")).otherwise(F.col("by_who")).alias("by_who"),
+        F.when(bucket == 0, F.lit(17).cast("bigint")).otherwise(F.col("what_page")).alias("what_page"),
+        "access_type", "access_time", "received_at",
+    )
 
 
 def _check_relative(rows, exact_col, approx_col):
