@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.llm import license_scan, packing, secret_scan, toxicity
+from socialframe.llm import fingerprints, license_scan, mixing, packing, secret_scan, simhash, substring_dedup, toxicity
 from socialframe.tables import load_table
 
 WINDOW = 4096
@@ -87,3 +87,53 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+# Words of a shingle, and the most bits in which linked fingerprints differ.
+SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and group of near duplicates."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    found = simhash.near_duplicates(docs, SIMHASH_SHINGLE, SIMHASH_DISTANCE)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of earlier documents."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, tried out on a half-replaced text and the next one."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    rows = fingerprints.with_successor(docs).withColumn("edited", edited)
+    prints = rows.select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint_column(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint_column(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.fingerprint_column(F.col("next_text")).alias("next_fingerprint"),
+    )
+    return prints.select(
+        *prints.columns[:-1],
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+# Between the sources' own sizes (1) and equal shares (0).
+MIX_POWER = 0.7
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents repeated so that small sources gain weight, in random order."""
+    docs = load_table(spark, folder, "documents")
+    return mixing.mix_sources(docs, mixing.source_rates(docs, MIX_POWER))
