@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.llm import fingerprints, license_scan, mixing, packing, secret_scan, simhash, substring_dedup, toxicity
+from socialframe.llm import (
+    fingerprints,
+    hilbert_shards,
+    license_scan,
+    mixing,
+    packing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from socialframe.session import materialize
 from socialframe.tables import load_table
 
 WINDOW = 4096
@@ -137,3 +149,33 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents repeated so that small sources gain weight, in random order."""
     docs = load_table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.source_rates(docs, MIX_POWER))
+
+
+SHARDS = 8
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of equal counts along a Hilbert curve."""
+    docs = load_table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source"
+    )
+    return hilbert_shards.hilbert_shards(rows, ["source", "lang", "size"], SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether fixed and learnt rules keep it."""
+    docs = load_table(spark, folder, "documents")
+    labels = load_table(spark, folder, "labels")
+    stats, _ = materialize(quality_rules.text_statistics(docs), "statistics")
+    judged = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
+    labelled, _ = materialize(stats.join(judged, "doc_id"), "labelled")
+    rules = quality_rules.learn_rules(labelled)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return stats.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"),
+    )
