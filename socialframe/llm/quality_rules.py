@@ -50,8 +50,8 @@ def _repeat_words(words: Column) -> Column:
     """Words inside a run of ``WINDOW`` words that occurs at least twice."""
 
     def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
+        runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
+        return F.slice(runs, 1, F.size(hashes) - WINDOW + 1)
 
     def covered(found: Column) -> Column:
         pairs = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
