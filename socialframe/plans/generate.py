@@ -35,8 +35,6 @@ FRIENDSHIP_DAYS = 11_688  # 1995-01-01 .. 2026-12-31
 MAX_ACCESS_TIME = 1_000_000
 COUNTRY_CODES = 50
 FEISTEL_ROUNDS = 4
-# Lookup lists above this size are not broadcast.
-MAX_BROADCAST_LOOKUP = 1_000_000
 
 
 def draw(seed: int, tag: str, value: Column, modulus) -> Column:
@@ -55,8 +53,6 @@ def _indexed_lookup(values: DataFrame, column: str, idx: str) -> tuple[DataFrame
     size = values.count()
     if size == 0:
         raise ValueError(f"lookup list for {column} is empty")
-    if size > MAX_BROADCAST_LOOKUP:
-        raise ValueError(f"lookup list for {column} has {size} rows; too many to draw from")
     w = Window.orderBy(F.col(column))
     indexed = values.select(column).withColumn(idx, (F.row_number().over(w) - 1).cast("bigint"))
     return indexed, size
@@ -87,8 +83,8 @@ def generate_profiles(
         draw(seed, "hobby", F.col("id"), n_hob).alias("__hob"),
     )
     return (
-        base.join(F.broadcast(nat), "__nat")
-        .join(F.broadcast(hob), "__hob")
+        base.join(nat, "__nat")
+        .join(hob, "__hob")
         .select("id", "name", "nationality", "country_code", "hobby")
     )
 

@@ -84,7 +84,7 @@ def rel_id_batches(friendships: DataFrame, n_batches: int) -> list[tuple[str, Da
 # ---------------------------------------------------- access summary table
 
 
-def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
+def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | list[str]) -> bool:
     """Merge one batch of the access log into the per-visitor summary at ``root``.
 
     Ids and pairs already counted are found by semi-joining the (large) seen
@@ -92,7 +92,7 @@ def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch
     broadcast; only the few hits are then removed from the batch.
     """
     table = VersionedTable(spark, root)
-    if batch_id in table.merged_batches():
+    if isinstance(batch_id, str) and batch_id in table.merged_batches():
         return False
     rows = batch.select("access_id", "by_who", "what_page")
     ids = rows.select("access_id", "by_who").distinct()
@@ -124,20 +124,18 @@ def read_access_summary(spark: SparkSession, root: str) -> DataFrame:
     return VersionedTable(spark, root).read("summary", SUMMARY_SCHEMA)
 
 
-def daily_batches(access_log: DataFrame, days_per_batch: int = 1) -> list[tuple[str, DataFrame]]:
-    """The log split into batches of ``days_per_batch`` calendar dates of ``received_at``.
+def merge_access_dates(spark: SparkSession, root: str, access_log: DataFrame) -> list[str]:
+    """Merge every calendar date of ``received_at`` that isn't merged yet, in one pass.
 
-    Dates are numbered from 1970-01-01, so a batch always covers the same
-    dates and its id names them; only the distinct dates reach the driver.
+    Each date is recorded as a batch of its own, so replaying any of them adds
+    nothing. Returns the dates merged now; only dates reach the driver.
     """
-    day = F.datediff(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
-    slot = F.floor(day / F.lit(days_per_batch)).cast("bigint")
-    slots = sorted(r[0] for r in access_log.select(slot.alias("s")).distinct().collect() if r[0] is not None)
-    out = [
-        (f"received:{s * days_per_batch}+{days_per_batch}", access_log.where(slot == F.lit(s)))
-        for s in slots
-    ]
-    return out + [("received:none", access_log.where(F.col("received_at").isNull()))]
+    date = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
+    merged = VersionedTable(spark, root).merged_batches()
+    dates = sorted({r[0] for r in access_log.select(date).distinct().collect()} - merged)
+    if dates:
+        merge_access_summary(spark, root, access_log.where(date.isin(dates)), dates)
+    return dates
 
 
 # ------------------------------------------------------------- compaction
@@ -187,13 +185,12 @@ def friend_count_upsert(spark, folder, n_batches=4):
     return read_friend_counts(spark, root)
 
 
-def access_summary_upsert(spark, folder, days_per_batch=90):
-    """Per-visitor totals merged in batches of received dates (one replayed), then read back."""
+def access_summary_upsert(spark, folder):
+    """Per-visitor totals by received date, merged twice to show replays add nothing."""
     root = scratch_dir(spark, "access_summary_table")
-    batches = daily_batches(load_table(spark, folder, "access_log"), days_per_batch)
-    for batch_id, batch in batches:
-        merge_access_summary(spark, root, batch, batch_id)
-    merge_access_summary(spark, root, batches[0][1], batches[0][0])
+    log = load_table(spark, folder, "access_log")
+    merge_access_dates(spark, root, log)
+    merge_access_dates(spark, root, log)
     return read_access_summary(spark, root)
 
 

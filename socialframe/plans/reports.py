@@ -25,6 +25,7 @@ from socialframe.operators.relational import (
     semi_join,
     top_k,
 )
+from socialframe.session import materialize
 from socialframe.sources.delimited import write_report_tsv
 
 # 90 days in minutes: a member is inactive when their latest access is older.
@@ -181,9 +182,12 @@ def popular_users(friendships: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, layout: list[str], path: str | None) -> DataFrame:
-    if path is not None:
-        write_report_tsv(df.select(*layout), path)
-    return df
+    """Compute a report once; the text files and the result come from the stored rows."""
+    if path is None:
+        return df
+    stored, _ = materialize(df, "report")
+    write_report_tsv(stored.select(*layout), path)
+    return stored
 
 
 def nationality_profiles_job(profiles, path, nationality="American"):

@@ -47,7 +47,8 @@ INTEGER_FIELDS = {
 
 # One field after a separating comma: a fully quoted value (doubled quotes
 # allowed) that ends at a comma or the end of the line, else plain text.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# Possessive repeats keep long quoted fields from exhausting the stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 _QUOTED = r'(?s)^"(.*)"\z'
 _INTEGER = r"^-?[0-9]+\z"
 

@@ -82,15 +82,16 @@ class VersionedTable:
         """Ids of the batches merged so far (one small row per batch)."""
         return {r[0] for r in self.read(_BATCHES, _BATCHES_SCHEMA).collect()}
 
-    def commit(self, parts: dict[str, DataFrame], batch_id: str, keep_history: bool = True) -> int:
-        """Write ``parts`` as a new version that also records ``batch_id``.
+    def commit(self, parts: dict[str, DataFrame], batch_id: str | list[str], keep_history: bool = True) -> int:
+        """Write ``parts`` as a new version that also records ``batch_id`` (or several).
 
         With ``keep_history`` off only this batch id is recorded, for callers
         whose batches arrive in order and need only the newest one.
         """
         taken = self._version_numbers(committed_only=False)
         v = (taken[-1] if taken else 0) + 1
-        merged = sorted(self.merged_batches() | {batch_id}) if keep_history else [batch_id]
+        ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+        merged = sorted(self.merged_batches().union(ids)) if keep_history else ids
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(self.path(v, name))
         self.spark.createDataFrame([(b,) for b in merged], _BATCHES_SCHEMA).coalesce(1).write.mode(
@@ -100,10 +101,6 @@ class VersionedTable:
         return v
 
 
-def empty_if_missing(df: DataFrame | None, spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def sum_merge(current: DataFrame, delta: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Full outer merge adding ``delta``'s columns to ``current``'s by ``key``."""
     joined = current.alias("c").join(delta.alias("d"), key, "full")

@@ -20,9 +20,6 @@ from socialframe.operators.relational import top_k_per_group
 from socialframe.schemas import ACCESS_LOG_SCHEMA
 from socialframe.streaming.sinks import KeyedUpsertSink
 
-# How far arrivals may run out of received_at order before a copy is no
-# longer recognised; this bounds the deduplication state.
-ARRIVAL_DELAY = "1 hour"
 # Rows arriving later than this after their event time may be dropped by
 # event-time windows.
 LATENESS_LIMIT = "10 days"
@@ -36,38 +33,14 @@ def access_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def unique_accesses(stream: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """One row per access: copies share access_id and received_at.
-
-    The watermark on arrival time lets the dedup state drop ids older than
-    ``arrival_delay``; by then every copy has arrived.
-    """
-    # Watermarks need a time-zone-aware timestamp; the session zone is UTC.
-    return (
-        stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("__arrival", arrival_delay)
-        .dropDuplicates(["access_id", "__arrival"])
-        .drop("__arrival")
-    )
-
-
-# A record's event time is trusted for watermarks up to this far past its
-# arrival; a clock running further ahead cannot move the watermark.
-CLOCK_AHEAD_LIMIT_HOURS = 1
-
-
 def _with_event_time(df: DataFrame) -> DataFrame:
     """Adds ``event_at`` (no time zone) and ``__event_ts`` for watermarks.
 
-    ``__event_ts`` is the event time capped at arrival plus
-    ``CLOCK_AHEAD_LIMIT_HOURS``, as a time-zone-aware timestamp. One record
-    with a clock far ahead would otherwise push the watermark past every
-    record still to come and make them all look late.
+    ``__event_ts`` is the event time capped at arrival, as a time-zone-aware
+    timestamp. One record with a clock far ahead would otherwise push the
+    watermark past records still to come and make them look late.
     """
-    capped = F.least(
-        F.col("event_at"),
-        F.timestamp_add("HOUR", F.lit(CLOCK_AHEAD_LIMIT_HOURS), F.col("received_at")),
-    )
+    capped = F.least(F.col("event_at"), F.col("received_at"))
     return (
         df.where(F.col("access_time").isNotNull())
         .withColumn("event_at", event_time())
@@ -83,17 +56,41 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
 # ------------------------------------------------------------ ingestion
 
 
+INGESTED_SCHEMA = T.StructType([*ACCESS_LOG_SCHEMA.fields, T.StructField("received_month", T.StringType())])
+
+
 def start_ingest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
     """Append each access once to the Parquet table at ``table``.
 
-    The file sink's metadata log makes the append exactly-once across
-    restarts; batch readers of ``table`` see only committed files.
+    The table is partitioned by the month of arrival. Copies of an access share
+    ``received_at``, so each micro-batch is compared with the ids of its own
+    months only. This holds however late or out of order copies come, and makes
+    a repeated micro-batch add nothing.
     """
-    return _writer(unique_accesses(stream), checkpoint, trigger, "append").format("parquet").start(table)
+
+    def append(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        dated = F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit("none"))
+        rows = batch.dropDuplicates(["access_id"]).withColumn("received_month", dated)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            months = [r[0] for r in batch.select(dated).distinct().collect()]
+            known = spark.read.schema(INGESTED_SCHEMA).parquet(table).where(F.col("received_month").isin(months))
+            rows = rows.join(known.select("access_id"), "access_id", "left_anti")
+        rows.select(INGESTED_SCHEMA.fieldNames()).repartition("received_month").write.mode("append").partitionBy(
+            "received_month"
+        ).parquet(table)
+
+    return _writer(stream, checkpoint, trigger, "append").foreachBatch(append).start()
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(ACCESS_LOG_SCHEMA.fieldNames())
+
+
+def ingested_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``start_ingest`` maintains as a stream, each access once."""
+    return spark.readStream.schema(INGESTED_SCHEMA).parquet(table).select(ACCESS_LOG_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------- keyed aggregates
@@ -155,8 +152,8 @@ LAST_SEEN_SCHEMA = T.StructType(
 
 
 def start_visitor_last_seen(stream: DataFrame, sink_root: str, checkpoint: str, trigger=None):
-    """Latest event time and distinct access count per visitor."""
-    rows = _with_event_time(unique_accesses(stream))
+    """Latest event time and access count per visitor; ``stream`` has each access once."""
+    rows = _with_event_time(stream)
     agg = rows.groupBy("by_who").agg(F.max("event_at").alias("last_seen_at"), F.count(F.lit(1)).alias("n_accesses"))
     return _start_upsert(agg, sink_root, ["by_who"], checkpoint, trigger)
 
@@ -172,14 +169,18 @@ LATE_SCHEMA = T.StructType(
 
 def start_late_arrivals(stream: DataFrame, sink_root: str, checkpoint: str, trigger=None,
                         late_seconds: int = 3600):
-    """Per event date, accesses delivered more than ``late_seconds`` late and the worst delay."""
-    rows = _with_event_time(unique_accesses(stream))
-    delay = F.timestamp_diff("SECOND", F.col("event_at"), F.col("received_at"))
+    """Per event date, accesses delivered more than ``late_seconds`` late and the worst delay.
+
+    ``stream`` has each access once. Delays are compared in microseconds and
+    cut to whole seconds only in the result.
+    """
+    rows = _with_event_time(stream)
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_at"), F.col("received_at"))
     agg = (
         rows.withColumn("delay", delay)
-        .where(F.col("delay") > late_seconds)
+        .where(F.col("delay") > late_seconds * 1_000_000)
         .groupBy(F.to_date("event_at").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("n_late"), F.max("delay").alias("max_delay_seconds"))
+        .agg(F.count(F.lit(1)).alias("n_late"), F.floor(F.max("delay") / 1_000_000).cast("bigint").alias("max_delay_seconds"))
     )
     return _start_upsert(agg, sink_root, ["event_date"], checkpoint, trigger)
 
@@ -190,8 +191,8 @@ TYPE_COUNTS_SCHEMA = T.StructType(
 
 
 def start_access_type_counts(stream: DataFrame, sink_root: str, checkpoint: str, trigger=None):
-    """Running distinct-access counts per normalised access type."""
-    agg = unique_accesses(stream).groupBy(normalise_label("access_type").alias("access_type")).agg(
+    """Running counts per normalised access type; ``stream`` has each access once."""
+    agg = stream.groupBy(normalise_label("access_type").alias("access_type")).agg(
         F.count(F.lit(1)).alias("n_accesses")
     )
     return _start_upsert(agg, sink_root, ["access_type"], checkpoint, trigger)
@@ -207,8 +208,8 @@ DAILY_PAGE_SCHEMA = T.StructType(
 
 
 def start_daily_page_counts(stream: DataFrame, sink_root: str, checkpoint: str, trigger=None):
-    """Distinct accesses per (event date, page), the input of the daily top pages."""
-    rows = _with_event_time(unique_accesses(stream).where(F.col("what_page").isNotNull()))
+    """Accesses per (event date, page) for the daily top pages; ``stream`` has each access once."""
+    rows = _with_event_time(stream.where(F.col("what_page").isNotNull()))
     agg = rows.groupBy(F.to_date("event_at").alias("event_date"), "what_page").agg(
         F.count(F.lit(1)).alias("n_accesses")
     )
@@ -240,22 +241,26 @@ WINDOWED_SCHEMA = T.StructType(
 
 
 def start_windowed_counts(stream: DataFrame, table: str, checkpoint: str, trigger=None,
-                          window: str = "5 minutes", watermark: str = "1 hour"):
+                          seconds: int = 300, watermark: str = "1 hour"):
     """Page counts per event-time window, appended once each window has closed.
 
     Rows more than ``watermark`` behind the latest event time are dropped;
     a window is written when the watermark passes its end, so the newest
-    windows stay open until later events arrive.
+    windows stay open until later events arrive. Windows are those of the true
+    event time; a record whose clock runs ahead is written when its arrival
+    time is passed. ``read_windowed_counts`` adds such parts up.
     """
     rows = _with_event_time(stream.where(F.col("what_page").isNotNull()))
     agg = (
         rows.withWatermark("__event_ts", watermark)
         .dropDuplicates(["access_id", "__event_ts"])
-        .groupBy(F.window("__event_ts", window).alias("w"), "what_page")
+        .withColumn("__seconds", F.unix_seconds(F.col("event_at").cast("timestamp")))
+        .withColumn("__start", F.col("__seconds") - F.pmod("__seconds", F.lit(seconds)))
+        .groupBy(F.window("__event_ts", f"{seconds} seconds").alias("w"), "__start", "what_page")
         .agg(F.count(F.lit(1)).alias("n_accesses"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            F.timestamp_seconds("__start").cast("timestamp_ntz").alias("window_start"),
+            F.timestamp_seconds(F.col("__start") + seconds).cast("timestamp_ntz").alias("window_end"),
             "what_page",
             "n_accesses",
         )
@@ -263,6 +268,13 @@ def start_windowed_counts(stream: DataFrame, table: str, checkpoint: str, trigge
     return _writer(agg, checkpoint, trigger, "append").format("parquet").start(table)
 
 
+def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per closed window and page."""
+    parts = spark.read.schema(WINDOWED_SCHEMA).parquet(table)
+    total = F.sum("n_accesses").cast("bigint").alias("n_accesses")
+    return parts.groupBy("window_start", "window_end", "what_page").agg(total)
+
+
 # --------------------------------------------------- inactivity alerts
 
 

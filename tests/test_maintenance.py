@@ -29,10 +29,11 @@ def test_friend_count_upsert(spark, folder, n_batches, tmp_path):
 def test_access_summary_upsert(spark, folder, tmp_path):
     root = str(tmp_path / "summary")
     log = load_table(spark, folder, "access_log")
-    batches = M.daily_batches(log, days_per_batch=120)
-    # Merge out of order and replay one batch.
-    for bid, b in batches[::2] + batches[1::2] + batches[:1]:
-        M.merge_access_summary(spark, root, b, bid)
+    odd_days = F.dayofmonth("received_at") % 2 == 1
+    first = M.merge_access_dates(spark, root, log.where(odd_days))
+    second = M.merge_access_dates(spark, root, log)
+    assert first and second and not set(first) & set(second)
+    assert M.merge_access_dates(spark, root, log) == []
     assert_same_rows(M.read_access_summary(spark, root), duckdb_rows(folder, M.ACCESS_SUMMARY_TABLE_SQL))
 
 
