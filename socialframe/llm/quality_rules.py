@@ -16,11 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from socialframe.session import materialize
+
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 5
 LEVELS = 32
@@ -108,32 +111,32 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Condition:
-    """``feature >= threshold``, or ``<`` if not ``above``."""
+    """``feature >= threshold``, or ``<`` if not ``above``.
+
+    ``level`` is the number of the threshold among the feature's cuts.
+    """
 
     feature: str
     above: bool
     threshold: float
+    level: int = 0
+
+    def on_levels(self) -> Column:
+        level = F.col(self.feature)
+        return level >= self.level if self.above else level < self.level
 
     def column(self) -> Column:
         value = FEATURES[self.feature](self.feature)
         return value >= self.threshold if self.above else value < self.threshold
 
 
-def _all_of(rule: list[Condition]) -> Column:
-    column = F.lit(True)
-    for condition in rule:
-        column = column & condition.column()
-    return column
+def _all_of(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, conditions, F.lit(True))
 
 
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[float, Condition | None, bool]:
     """The condition with the most information gain on bad rows; whether it leaves only bad ones."""
-    levels = [
-        F.struct(F.lit(name).alias("feature"), sum([(FEATURES[name](name) >= c).cast("int") for c in cut], F.lit(0)).alias("level"))
-        for name, cut in cuts.items() if cut
-    ]
-    if not levels:
-        return 0.0, None, False
+    levels = [F.struct(F.lit(name).alias("feature"), F.col(name).alias("level")) for name in cuts]
     table = rows.select("bad", F.inline(F.array(*levels))).groupBy("feature", "level").agg(
         F.sum(F.col("bad").cast("int")).alias("bad"), F.count("*").alias("rows")
     )
@@ -149,10 +152,15 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[floa
             for above, (bad, n) in ((False, low), (True, (all_bad - low[0], all_rows - low[1]))):
                 gain = bad * (log2(bad / n) - log2(all_bad / all_rows)) if bad else 0.0
                 if gain > best[0] + 1e-9:
-                    best = gain, Condition(name, above, threshold), bad == n
+                    best = gain, Condition(name, above, threshold, i), bad == n
     return best
 
 
+def _level(value: Column, cuts: list[float]) -> Column:
+    """How many of the cuts a value reaches."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= value)) if cuts else F.lit(0)
+
+
 def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """Ordered rules that pick out the rows with ``bad`` of a table of statistics.
 
@@ -163,13 +171,16 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     quantiles = [F.percentile_approx(F.when(F.col("bad") == bad, f(n)), shares, 1000) for n, f in FEATURES.items() for bad in (True, False)]
     found = labelled.agg(*quantiles).first()
     cuts = {n: sorted({*(found[2 * i] or []), *(found[2 * i + 1] or [])}) for i, n in enumerate(FEATURES)}
-    growing = F.pmod(F.xxhash64("doc_id", F.lit("grow")), F.lit(3)) > 0
+    # The thresholds that a value reaches are counted once, for all rules.
+    levels = [_level(FEATURES[n](n), cut).alias(n) for n, cut in cuts.items()]
+    growing = (F.pmod(F.xxhash64("doc_id", F.lit("grow")), F.lit(3)) > 0).alias("growing")
+    left, _ = materialize(labelled.select("bad", growing, *levels), "levels")
     rules: list[list[Condition]] = []
     while True:
-        left = labelled.where(~F.coalesce(_any_of(rules), F.lit(False)))
         rule: list[Condition] = []
         while len(rule) < MOST_CONDITIONS:
-            _, condition, pure = _best_condition(left.where(growing & _all_of(rule)), cuts)
+            grown = left.where(_all_of([F.col("growing"), *(c.on_levels() for c in rule)]))
+            _, condition, pure = _best_condition(grown, cuts)
             if condition is None:
                 break
             rule.append(condition)
@@ -177,26 +188,23 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
                 break
         if not rule:
             return rules
-        tried = [F.struct(F.sum((_all_of(rule[:k]) & F.col("bad")).cast("int")), F.sum(_all_of(rule[:k]).cast("int"))) for k in range(1, len(rule) + 1)]
-        worth = [(bad / rows, k) if rows else (0.0, k) for k, (bad, rows) in enumerate((tuple(x or (0, 0)) if x and x[1] else (0, 0) for x in left.where(~growing).agg(*tried).first()), 1)]
-        precision = max(p for p, _ in worth)
-        # The shortest form that is about as precise as the best one.
-        size = min(k for p, k in worth if p >= precision - 0.005)
-        if precision < LEAST_PRECISION:
+        # Bad rows and all rows that each beginning of the rule covers.
+        forms = [_all_of([c.on_levels() for c in rule[:k]]) for k in range(1, len(rule) + 1)]
+        counts = left.where("NOT growing").agg(
+            *[F.count_if(f & F.col("bad")) for f in forms], *[F.count_if(f) for f in forms]
+        ).first()
+        precision = [bad / rows if rows else 0.0 for bad, rows in zip(counts[: len(rule)], counts[len(rule) :], strict=True)]
+        if max(precision) < LEAST_PRECISION:
             return rules
+        # The shortest form that is about as precise as the best one.
+        size = next(k for k, p in enumerate(precision, 1) if p >= max(precision) - 0.005)
         rules.append(rule[:size])
-
-
-def _any_of(rules: list[list[Condition]]) -> Column:
-    column = F.lit(False)
-    for rule in rules:
-        column = column | _all_of(rule)
-    return column
+        left = left.where(~_all_of([c.on_levels() for c in rule[:size]]))
 
 
 def verdict(rules: list[list[Condition]]) -> Column:
     """True for good documents: the ordered list as one conditional expression."""
     column = F.when(F.lit(False), F.lit(True))
     for rule in rules:
-        column = column.when(_all_of(rule), F.lit(False))
+        column = column.when(_all_of([c.column() for c in rule]), F.lit(False))
     return column.otherwise(F.lit(True))
