@@ -100,8 +100,11 @@ def _anchors_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     under a key of their own with two marks of it, which settles them again.
     """
     for batch in batches:
-        found = []
+        found, done = [], set()
         for digest, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if digest in done:  # an exact copy has the same anchors
+                continue
+            done.add(digest)
             words = (text.as_py() or b"").split()
             if len(words) < WINDOW:
                 continue
