@@ -88,9 +88,12 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(ACCESS_LOG_SCHEMA.fieldNames())
 
 
-def ingested_stream(spark: SparkSession, table: str) -> DataFrame:
+def ingested_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table that ``start_ingest`` maintains as a stream, each access once."""
-    return spark.readStream.schema(INGESTED_SCHEMA).parquet(table).select(ACCESS_LOG_SCHEMA.fieldNames())
+    reader = spark.readStream.schema(INGESTED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table).select(ACCESS_LOG_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------- keyed aggregates
