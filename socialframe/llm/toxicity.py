@@ -9,9 +9,12 @@ contribute,
     risk = p * E_pos[loss(+)] + max(0, E_unl[loss(-)] - p * E_pos[loss(-)])
 
 and where the second term would turn negative (overfitting) the step is taken
-against it. The model is linear over the words and word beginnings that are
-clearly more frequent in confirmed toxic texts than in unlabelled ones. Its
-size is bounded by ``MAX_FEATURES``, so every scoring task can receive it.
+against it. The model is linear over the words and word beginnings that make
+up a clearly larger part of confirmed toxic texts than of unlabelled ones. How
+densely they stand counts, so one unlucky word in a long text weighs little.
+Of texts that nearly agree only one is learnt from, as chance words of a much
+copied text would look like evidence. The model's size is bounded by
+``MAX_FEATURES``, so every scoring task can receive it.
 
 Defined results: null and empty texts have no features and score the bias,
 repeated rows score alike, an empty table gives an empty table, and without
@@ -21,10 +24,12 @@ through untouched.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,22 +41,52 @@ MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 12_000
 # Largest vocabulary of the model, strongest features first.
 MAX_FEATURES = 5_000
-PREFIX_BYTES = (4, 5)
+PREFIX_BYTES = (4, 5, 6, 7)
+# A feature counts in full where it is about one in so many words.
+FULL_DENSITY = 64
+# Log-likelihood by which toxic texts must speak for a feature.
+LEAST_EVIDENCE = 2.0
 DEFAULT_PRIOR = 0.1
 
 # ASCII letters in lower case; other ASCII becomes a space, the rest stays.
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
+_MULTIPLIERS = np.random.default_rng(6).integers(1 << 62, 1 << 63, 6).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def features(text: bytes | None) -> set[bytes]:
-    """Distinct words of a UTF-8 text and their marked beginnings."""
-    words = set((text or b"").translate(_LETTERS).split())
-    found = set(words)
-    for n in PREFIX_BYTES:
-        found.update([w[:n] + b"-" for w in words if len(w) >= n])
-    return found
+def features(text: bytes | None, known: Container[bytes] | None = None) -> dict[bytes, float]:
+    """Density, 0 to 1, of the words of a UTF-8 text and of their marked beginnings.
+
+    With ``known``, only of those in it.
+    """
+    words = (text or b"").translate(_LETTERS).split()
+    counts: dict[bytes, int] = {}
+    for word, n in Counter(words).items():
+        for feature in (word, *[word[:k] + b"-" for k in PREFIX_BYTES if len(word) >= k]):
+            if known is None or feature in known:
+                counts[feature] = counts.get(feature, 0) + n
+    # Some words are added so that a very short text is no proof by itself.
+    full = FULL_DENSITY / (len(words) + 30)
+    return {f: min(1.0, n * full) for f, n in counts.items()}
+
+
+def unlike_texts(texts: list[bytes]) -> list[bytes]:
+    """The texts without those that nearly agree with an earlier one.
+
+    Texts nearly agree if at least half of their smallest hashes of word
+    triples, each under another multiplier, have been seen before.
+    """
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for text in texts:
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split() or [b""]), dtype=np.uint64)
+        hashes = words[:-2] * _MULTIPLIERS[0] ^ words[1:-1] * _MULTIPLIERS[1] ^ words[2:] if len(words) > 2 else words
+        lows = [(i, int((hashes * m).min())) for i, m in enumerate(_MULTIPLIERS)]
+        if 2 * sum(low in seen for low in lows) < len(lows):
+            seen.update(lows)
+            kept.append(text)
+    return kept
 
 
 @dataclass(frozen=True)
@@ -63,26 +98,30 @@ class ToxicityModel:
 
     def score(self, text: bytes | None) -> float:
         """Score in 0..1; 0.5 is the decision boundary."""
-        known = self.weights.keys() & features(text)
-        margin = self.bias + sum(self.weights[f] for f in known)
+        margin = self.bias + sum(self.weights[f] * x for f, x in features(text, self.weights).items())
         return float(1.0 / (1.0 + np.exp(-min(max(margin, -30.0), 30.0))))
 
 
 def _vocabulary(positive: list[bytes], unlabelled: list[bytes]) -> list[bytes]:
-    """Features at least twice as common, by a clear margin, in toxic texts."""
-    toxic, usual = Counter(), Counter()
+    """Features at least twice as dense, by clear evidence, in toxic texts."""
+    texts_with: Counter = Counter()
+    toxic: defaultdict = defaultdict(float)
+    usual: defaultdict = defaultdict(float)
     for text in positive:
-        toxic.update(features(text))
-    least = max(3, len(positive) // 200)
-    toxic = {f: n for f, n in toxic.items() if n >= least}
+        for f, x in features(text).items():
+            texts_with[f] += 1
+            toxic[f] += x
+    toxic = {f: x for f, x in toxic.items() if texts_with[f] >= 3}
     for text in unlabelled:
-        usual.update(toxic.keys() & features(text))
-    strength = {}
-    for f, n in toxic.items():
-        share, elsewhere = n / len(positive), (usual[f] + 1) / (len(unlabelled) + 1)
-        if share > 2 * elsewhere:
-            strength[f] = share * np.log(share / elsewhere)
-    return sorted(strength, key=lambda f: (-strength[f], f))[:MAX_FEATURES]
+        for f, x in features(text, toxic).items():
+            usual[f] += x
+    evidence = {}
+    for f, x in toxic.items():
+        expected = len(positive) * (usual[f] + 0.3) / len(unlabelled)
+        likelihood = x * np.log(x / expected) - (x - expected)
+        if x > 2 * expected and likelihood > LEAST_EVIDENCE:
+            evidence[f] = likelihood
+    return sorted(evidence, key=lambda f: (-evidence[f], f))[:MAX_FEATURES]
 
 
 def fit_positive_unlabelled(
@@ -92,20 +131,22 @@ def fit_positive_unlabelled(
     """Minimise the non-negative risk over the vocabulary with Adam steps."""
     prior = min(max(prior, 1e-3), 0.999)
     base = float(np.log(prior / (1 - prior)))
+    positive, unlabelled = unlike_texts(positive), unlike_texts(unlabelled)
     vocabulary = _vocabulary(positive, unlabelled) if positive and unlabelled else []
     if not vocabulary:
         return ToxicityModel({}, base)
     slot = {f: i for i, f in enumerate(vocabulary)}
-    known = [[slot[f] for f in slot.keys() & features(text)] for text in positive + unlabelled]
+    known = [features(text, slot) for text in positive + unlabelled]
     owner = np.repeat(np.arange(len(known)), [len(k) for k in known])
-    column = np.fromiter((i for k in known for i in k), dtype=np.int64, count=len(owner))
+    column = np.fromiter((slot[f] for k in known for f in k), dtype=np.int64, count=len(owner))
+    density = np.fromiter((x for k in known for x in k.values()), dtype=float, count=len(owner))
     toxic = np.arange(len(known)) < len(positive)
     share = np.where(toxic, prior / len(positive), 1 / len(unlabelled))
     theta = np.zeros(len(vocabulary) + 1)
     theta[-1] = base
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        margin = theta[-1] + np.bincount(owner, theta[column], minlength=len(known))
+        margin = theta[-1] + np.bincount(owner, theta[column] * density, minlength=len(known))
         chance = 1.0 / (1.0 + np.exp(-np.clip(margin, -30, 30)))
         as_clean = np.logaddexp(0.0, margin) * share
         if as_clean[~toxic].sum() >= as_clean[toxic].sum():
@@ -113,7 +154,7 @@ def fit_positive_unlabelled(
             pull = share * np.where(toxic, -1.0, chance)
         else:
             pull = share * np.where(toxic, chance, -chance)
-        slope = np.append(np.bincount(column, pull[owner], minlength=len(vocabulary)), pull.sum())
+        slope = np.append(np.bincount(column, pull[owner] * density, minlength=len(vocabulary)), pull.sum())
         slope[:-1] += decay * theta[:-1]
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2

@@ -230,3 +230,10 @@ def test_toxic_texts_score_higher_when_held_out():
     right = sum((model.score(made(5000 + i, i % 2 == 0)) >= 0.5) == (i % 2 == 0) for i in range(200))
     assert right >= 190
     assert model.score(b"") < 0.5 and not re.search("nan", str(model.bias))
+
+
+def test_toxicity_learns_once_from_near_copies():
+    texts = [f"{prose(5, 80)} end{i}".encode() for i in range(20)] + [prose(i, 80).encode() for i in range(6, 9)]
+    assert toxicity.unlike_texts(texts) == [texts[0], *texts[20:]]
+    assert toxicity.unlike_texts([b"", b"", b"one", b"one"]) == [b"", b"one"]
+    assert toxicity.features(None) == {}
