@@ -26,7 +26,8 @@ from socialframe.operators.relational import (
     top_k,
 )
 from socialframe.session import materialize
-from socialframe.sources.delimited import write_report_tsv
+from socialframe.sources.delimited import read_table_csv, write_report_tsv
+from socialframe.tables import BASE_TABLES
 
 # 90 days in minutes: a member is inactive when their latest access is older.
 IDLE_MINUTES = 129_600
@@ -369,6 +370,15 @@ def all_reports_run(spark, folder):
     return run_all_reports(profiles, friendships, access_log, _out(spark, "all_reports"))
 
 
+def all_reports_from_csv(spark, folder, out):
+    """Write all eight reports to ``out`` from ``profiles.csv``, ``friendships.csv`` and ``access_log.csv``.
+
+    Each is a headerless CSV file, or a folder of such files, in ``folder``.
+    """
+    tables = [read_table_csv(spark, f"{folder.rstrip('/')}/{name}.csv", name) for name in BASE_TABLES]
+    return run_all_reports(*tables, out)
+
+
 # ---------------------------------------------- the same results in SQL (DuckDB)
 #
 # The same results stated in SQL over views named after the tables; the test

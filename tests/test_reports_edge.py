@@ -171,3 +171,17 @@ def test_all_reports_run_writes_every_report(spark, tables, tmp_path):
     assert summary["popular_users"] == 2
     lines = sorted(r[0] for r in spark.read.text(f"{out}/access_summary").collect())
     assert "Ann Lee\tTotal: 3 , Distinct: 2" in lines
+
+
+def test_reports_start_from_csv_tables(spark, tables, tmp_path):
+    from socialframe.schemas import CSV_SCHEMAS
+    from socialframe.sources.delimited import write_table_csv
+
+    for table, name in zip(tables, CSV_SCHEMAS, strict=True):
+        write_table_csv(table.select(CSV_SCHEMAS[name].names), str(tmp_path / f"{name}.csv"))
+    found = R.all_reports_from_csv(spark, str(tmp_path), str(tmp_path / "from_csv")).collect()
+    expected = R.run_all_reports(*tables, str(tmp_path / "direct")).collect()
+    assert {(r["report"], r["n_rows"]) for r in found} == {(r["report"], r["n_rows"]) for r in expected}
+    for name in R.REPORT_NAMES:
+        lines = [sorted(r[0] for r in spark.read.text(f"{tmp_path}/{way}/{name}").collect()) for way in ("from_csv", "direct")]
+        assert lines[0] == lines[1]
