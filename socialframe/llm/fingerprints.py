@@ -8,6 +8,11 @@ gives a race time, and the first term wins. Two texts draw the same winner with
 a probability equal to their generalised Jaccard similarity, the sum of the
 smaller weights over the sum of the larger ones.
 
+A term is the 64-bit hash of its pair, and its variables are computed from that
+hash and the sample, so long texts with different words stay apart. The three
+variables are built from three exponential ones, the first of which is the race
+time at weight 1. Most pairs occur once and need no more than that one's order.
+
 Equal texts have equal fingerprints. A null or empty text has a fingerprint of
 zeros. A text of one word has that word as its only term.
 """
@@ -26,21 +31,28 @@ from pyspark.sql import types as T
 from socialframe.llm.rows import map_text
 
 SAMPLES = 64
-# Terms are hashed to this many slots, each with its own random variables.
-SLOTS = 1 << 17
-SEED = 20100613
+# Terms whose variables are computed at a time.
+CHUNK = 2048
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_HALF = np.uint64(32)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A one-to-one map of 64-bit numbers whose upper bits depend on all bits."""
+    x = x * _MIX[0]
+    x ^= x >> _HALF
+    x *= _MIX[1]
+    return x
+
 
+def _exponential(x: np.ndarray) -> np.ndarray:
+    """Exponential variables of mean 1 that grow with the hashes ``x``."""
+    return -np.log1p(-((x >> np.uint64(11)) + 0.5) / (1 << 53))
 
-@lru_cache(maxsize=1)
-def _variables() -> tuple[np.ndarray, ...]:
-    """Gamma ``r``, log of gamma ``c`` and uniform ``b``; the race times at weight 1."""
-    random = np.random.Generator(np.random.PCG64(SEED))
-    shape = (SLOTS, SAMPLES)
-    r = random.standard_gamma(2.0, shape, dtype=np.float32)
-    log_c = np.log(random.standard_gamma(2.0, shape, dtype=np.float32))
-    b = random.random(shape, dtype=np.float32)
-    return np.stack([r, log_c, b], axis=1), log_c + r * b - r
+
+_SALTS = _mixed(np.arange(1, SAMPLES + 3, dtype=np.uint64) * _PAIR)
+_SALTS ^= _SALTS >> _HALF
 
 
 @lru_cache(maxsize=2)
@@ -52,7 +64,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the word pairs of a UTF-8 text, and how often each occurs."""
+    """Hashes of the word pairs of a UTF-8 text, and how often each occurs."""
     letters = np.frombuffer(b" " + text.lower() + b" ", dtype=np.uint8)
     edges = np.flatnonzero(np.diff((letters == 32) | ((letters >= 9) & (letters <= 13))))
     # Hash of each word: a polynomial in its bytes, from running sums.
@@ -63,39 +75,50 @@ def terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     hashes ^= hashes >> np.uint64(32)
     if len(hashes) > 1:
         hashes = (hashes[:-1] * _PAIR) ^ hashes[1:]
-    return np.unique(((hashes * _PAIR) >> np.uint64(64 - 17)).astype(np.int64), return_counts=True)
+    return np.unique(hashes, return_counts=True)
+
+
+def _draws(some: np.ndarray) -> np.ndarray:
+    """A hash for every sample (row) and term."""
+    some = _mixed(some)
+    some ^= some >> _HALF
+    return _mixed(some ^ _SALTS[:SAMPLES, None])
 
 
 def fingerprint(text: bytes) -> str:
     """``SAMPLES`` winners of four hexadecimal digits each."""
-    slots, weights = terms(text)
-    if not len(slots):
+    hashes, weights = terms(text)
+    if not len(hashes):
         return "0" * (4 * SAMPLES)
-    drawn, single = _variables()
-    best = np.full(SAMPLES, np.inf, dtype=np.float32)
-    winner = np.zeros(SAMPLES, dtype=np.int64)
-    level = np.zeros(SAMPLES, dtype=np.int64)
-    once = slots[weights == 1]
-    for start in range(0, len(once), 4096):
-        some = once[start : start + 4096]
-        times = single[some]
-        first = times.argmin(axis=0)
-        time = times[first, np.arange(SAMPLES)]
+    every = np.arange(SAMPLES)
+    best = np.full(SAMPLES, np.inf)
+    winner = np.zeros(SAMPLES, dtype=np.uint64)
+    level = np.zeros(SAMPLES, dtype=np.uint64)
+    once, more = hashes[weights == 1], weights > 1
+    for start in range(0, len(once), CHUNK):
+        some = once[start : start + CHUNK]
+        draws = _draws(some)
+        first = draws.argmin(axis=1)
+        time = _exponential(draws[every, first])
         ahead = time < best
         best, winner = np.where(ahead, time, best), np.where(ahead, some[first], winner)
-    more = weights > 1
-    for start in range(0, int(more.sum()), 4096):
-        some = slots[more][start : start + 4096]
-        log_weight = np.log(weights[more][start : start + 4096].astype(np.float32))[:, None]
-        r, log_c, b = drawn[some].transpose(1, 0, 2)
-        steps = np.floor(log_weight / r + b)
-        times = log_c - r * (steps - b + 1)
-        first = times.argmin(axis=0)
-        time, step = times[first, np.arange(SAMPLES)], steps[first, np.arange(SAMPLES)]
+    hashes, log_weights = hashes[more], np.log(weights[more])
+    for start in range(0, len(hashes), CHUNK):
+        some = hashes[start : start + CHUNK]
+        draws = _draws(some)
+        single = _exponential(draws)
+        draws ^= draws >> _HALF
+        # With Ioffe's names: single = c exp(r (b - 1)), shift = r b, and c = single + rest.
+        shift, rest = (_exponential(_mixed(draws ^ salt)) for salt in _SALTS[SAMPLES:])
+        r = shift + np.log1p(rest / single)
+        steps = np.floor((log_weights[start : start + CHUNK] + shift) / r)
+        times = single * np.exp(-r * steps)
+        first = times.argmin(axis=1)
+        time = times[every, first]
         ahead = time < best
         best, winner = np.where(ahead, time, best), np.where(ahead, some[first], winner)
-        level = np.where(ahead, step.astype(np.int64), level)
-    mixed = (winner * 40503 + level * 30011 + 1) & 0xFFFF
+        level = np.where(ahead, steps[every, first].astype(np.uint64), level)
+    mixed = _mixed(winner ^ (level * _PAIR)) >> np.uint64(48)
     return mixed.astype(">u2").tobytes().hex()
 
 

@@ -173,6 +173,23 @@ def test_likeness_follows_shared_words():
     assert same[0] == 1 and 0.1 < same[1] < 0.6 and same[2] < 0.1 and same[3] < 0.1
 
 
+def test_long_texts_without_common_words_are_unlike():
+    a, b = (fingerprints.fingerprint(prose(seed, 150_000).encode()) for seed in (1, 2))
+    assert sum(a[i : i + 4] == b[i : i + 4] for i in range(0, 256, 4)) <= 2
+
+
+def test_likeness_counts_how_often_words_occur():
+    same = expected = 0
+    for seed in range(0, 120, 3):
+        shared, *own = (prose(seed + i, 12).split() for i in range(3))
+        texts = [" ".join(shared * times + rest) for times, rest in zip((2, 5), own, strict=True)]
+        a, b = (Counter(zip(t.split(), t.split()[1:], strict=False)) for t in texts)
+        expected += (a & b).total() / (a | b).total() / 40
+        a, b = (fingerprints.fingerprint(t.encode()) for t in texts)
+        same += sum(a[i : i + 4] == b[i : i + 4] for i in range(0, 256, 4)) / 64 / 40
+    assert abs(same - expected) < 0.04
+
+
 def test_successor_of_every_document(docs, empty):
     got = {r.doc_id: r.next_text for r in fingerprints.with_successor(docs).collect()}
     rows = [(i, t or "") for i, t, *_ in corpus()]
