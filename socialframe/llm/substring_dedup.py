@@ -149,10 +149,11 @@ def _shared(rows: np.ndarray) -> np.ndarray:
 
 
 def _windows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, check, doc, place, settled`` of the windows around shared anchors."""
+    """``key, check, doc, digest, place, settled`` of the windows around shared anchors."""
     for batch in batches:
         found = []
-        for doc, text, anchors in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+        ids, digests = (batch.column(i).to_pylist() for i in (0, 1))
+        for doc, digest, text, anchors in zip(ids, digests, batch.column(2), batch.column(3), strict=True):
             words = _hashes((text.as_py() or b"").split())
             count = len(words) - WINDOW + 1
             if count <= 0:
@@ -163,15 +164,15 @@ def _windows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(near, np.minimum(at + 1, count), -1)
             places = np.flatnonzero(np.cumsum(near)[:count])
             key, check = (window_hashes(words, WINDOW, s)[places].view(np.int64) for s in _SPREAD)
-            found.append((key, check, np.full(len(places), doc), places))
+            found.append((key, check, np.full(len(places), doc), np.full(len(places), digest), places))
         if not found:
             continue
         rows = np.stack([np.concatenate(x) for x in zip(*found, strict=True)])
         rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
         later = _later(rows)
         # Settled rows have no need to meet their key again.
-        rows[0] = np.where(later, rows[2] ^ rows[3], rows[0])
-        yield _batch(["key", "check", "doc", "place", "settled"], *rows, later.astype(np.int64))
+        rows[0] = np.where(later, rows[3] ^ rows[4], rows[0])
+        yield _batch(["key", "check", "doc", "digest", "place", "settled"], *rows, later.astype(np.int64))
 
 
 def _later(rows: np.ndarray) -> np.ndarray:
@@ -182,10 +183,11 @@ def _later(rows: np.ndarray) -> np.ndarray:
 
 
 def _repeated(rows: np.ndarray) -> np.ndarray:
-    settled = rows[:, rows[4] == 1]
-    rows = rows[:, rows[4] == 0]
+    """``doc, digest, place`` of the windows that a smaller document has too."""
+    settled = rows[:, rows[5] == 1]
+    rows = rows[:, rows[5] == 0]
     rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
-    return np.concatenate([settled[2:4], rows[2:4, _later(rows)] if rows.shape[1] else rows[2:4]], axis=1)
+    return np.concatenate([settled[2:5], rows[2:5, _later(rows)] if rows.shape[1] else rows[2:5]], axis=1)
 
 
 # ------------------------------------------------------------------ removal
@@ -229,17 +231,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared, _ = materialize(
         shared.join(firsts, "digest").groupBy(F.col("first").alias("doc"), "digest").agg(F.first("places").alias("places")), "anchors"
     )
-    around = named.join(shared, ["doc", "digest"]).select("doc", "text", "places")
-    windows = around.mapInArrow(_windows_of, "key bigint, check bigint, doc bigint, place bigint, settled bigint")
+    around = named.join(shared, ["doc", "digest"]).select("doc", "digest", "text", "places")
+    windows = around.mapInArrow(_windows_of, "key bigint, check bigint, doc bigint, digest bigint, place bigint, settled bigint")
     repeats = windows.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _in_runs(_repeated, ["doc", "place"]), "doc bigint, place bigint"
+        _in_runs(_repeated, ["doc", "digest", "place"]), "doc bigint, digest bigint, place bigint"
     )
-    repeats, _ = materialize(repeats.groupBy("doc").agg(F.collect_set("place").alias("places")), "repeats")
+    # Different texts can have one id, or none, so places belong to both.
+    repeats = repeats.groupBy("doc", "digest").agg(F.collect_set("place").alias("places"))
     copies = texts.join(firsts, ["digest", "crc"]).where("first < doc").select("doc", "digest").distinct()
     fates = copies.select("doc", "digest", F.lit(True).alias("copied"), F.lit(None).cast("array<bigint>").alias("places"))
-    fates, _ = materialize(
-        fates.unionByName(repeats.join(shared.select("doc", "digest"), "doc").select("doc", "digest", F.lit(False).alias("copied"), "places")), "fates"
-    )
+    fates, _ = materialize(fates.unionByName(repeats.withColumn("copied", F.lit(False))), "fates")
     marked = named.join(fates, ["doc", "digest"], "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "places")
     kind = dict(docs.dtypes)["doc_id"]
     return marked.mapInArrow(_cut, f"doc_id {kind}, kept_text string, n_words bigint, n_removed bigint")

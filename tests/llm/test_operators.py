@@ -67,6 +67,14 @@ def test_passages_of_earlier_documents_go(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage, own = prose(1, 60), [prose(i, n) for i, n in ((2, 300), (3, 90), (4, 200), (5, 70))]
+    texts = [f"{own[0]} {passage}", f"{passage} {own[1]}", f"{own[2]} {passage}", f"{passage} {own[3]}"]
+    rows = [(1, passage), *zip((7, 7, None, None), texts, strict=True)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.kept_text) for r in got) == Counter([(1, passage), *zip((7, 7, None, None), own, strict=True)])
+
+
 def test_difference_cover_meets_every_shift():
     cover = substring_dedup.COVER
     assert {(a - b) % substring_dedup.PERIOD for a in cover for b in cover} == set(range(substring_dedup.PERIOD))
