@@ -14,10 +14,11 @@ An empty table gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialframe.operators.relational import global_position
+from socialframe.session import materialize
 
 BITS = 4
 
@@ -54,23 +55,41 @@ def curve_order(dimensions: int, bits: int) -> list[int]:
     return places
 
 
-def _number(column: str, kind: str) -> Column:
-    """The column as a number; texts by their first seven bytes, which keep their order."""
-    if kind != "string":
-        return F.col(column).cast("double")
-    return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
+def _text_level(docs: DataFrame, column: str, levels: int) -> Column:
+    """Level of a text column by the share of rows up to its whole value, in text order.
+
+    The distinct values are sorted and summed up in ranges, one a task; the
+    range sums and the first value of each level are all that is brought together.
+    """
+    value = F.col(f"`{column}`").alias("value")
+    counts = docs.select(value).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
+    counts, _ = materialize(counts.orderBy("value").withColumn("range", F.spark_partition_id()), "values")
+    sizes = counts.groupBy("range").agg(F.sum("rows").alias("size"))
+    ends = sizes.select("range", "size", F.sum("size").over(Window.orderBy("range")).alias("end"))
+    whole = sizes.agg(F.sum("size").alias("whole"))
+    within = F.sum("rows").over(Window.partitionBy("range").orderBy("value"))
+    up_to = counts.join(F.broadcast(ends.crossJoin(whole)), "range").withColumn("up_to", F.col("end") - F.col("size") + within)
+    level = F.least(F.expr(f"up_to * {levels} div whole"), F.lit(levels - 1)).cast("int")
+    firsts = up_to.groupBy(level.alias("level")).agg(F.min("value").alias("first")).orderBy("level").collect()
+    found = F.lit(0)
+    for first in firsts:
+        found = F.when(F.col(f"`{column}`") >= F.lit(first["first"]), first["level"]).otherwise(found)
+    return found
 
 
 def curve_index(docs: DataFrame, columns: list[str]) -> Column:
     """Place of each row's cell on the curve through ``columns``."""
     kinds, levels = dict(docs.dtypes), 1 << BITS
-    numbers = [_number(c, kinds[c]) for c in columns]
+    numbers = {c: F.col(c).cast("double") for c in columns if kinds[c] != "string"}
     shares = [i / levels for i in range(1, levels)]
-    # One row with fifteen cuts of each column.
-    cuts = docs.agg(*[F.percentile_approx(n, shares, 10_000).alias(str(i)) for i, n in enumerate(numbers)]).first()
+    # One row with fifteen cuts of each column of numbers.
+    cuts = docs.agg(F.lit(0), *[F.percentile_approx(n, shares, 10_000).alias(c) for c, n in numbers.items()]).first()
     cell = F.lit(0)
-    for number, found in zip(numbers, cuts, strict=True):
-        level = sum([(number >= c).cast("int") for c in found or []], F.lit(0))
+    for column in columns:
+        if column in numbers:
+            level = sum([(numbers[column] >= c).cast("int") for c in cuts[column] or []], F.lit(0))
+        else:
+            level = _text_level(docs, column, levels)
         cell = cell * levels + F.coalesce(level, F.lit(0))
     order = F.split(F.lit(",".join(map(str, curve_order(len(columns), BITS)))), ",").cast("array<int>")
     return F.element_at(order, cell + 1)

@@ -217,6 +217,16 @@ def test_shards_follow_the_curve(docs, empty):
     assert hilbert_shards.hilbert_shards(empty.select("source"), ["source"], 4).count() == 0
 
 
+def test_texts_that_begin_alike_get_their_own_levels(spark):
+    rows = spark.range(1600).select(F.format_string("https://example.org/%02d", F.col("id") % 32).alias("source"), "id")
+    shards = hilbert_shards.hilbert_shards(rows, ["source"], 16).groupBy("shard").agg(F.collect_set("source").alias("sources"))
+    # Of 32 sources; a shard meets two levels, and the last level has three sources.
+    assert all(len(r.sources) <= 5 for r in shards.collect())
+    level = hilbert_shards._text_level(rows, "source", 16)
+    found = {r.source: r.level for r in rows.select("source", level.alias("level")).distinct().collect()}
+    assert [found[k] for k in sorted(found)] == [min((i + 1) // 2, 15) for i in range(32)]
+
+
 def test_poisson_counts_and_mix(spark, docs, empty):
     u = spark.range(20_000).select((F.col("id") / 20_000).alias("u"), F.explode(F.array(F.lit(0.4), F.lit(70.0))).alias("m"))
     counts = u.groupBy("m").agg(F.avg(mixing.poisson_count(F.col("u"), F.col("m")))).collect()
