@@ -37,23 +37,37 @@ def source_rates(docs: DataFrame, power: float) -> DataFrame:
     )
 
 
+def _chance(*of: Column | str) -> Column:
+    """The upper 53 bits of a hash as a number from 0 to 1."""
+    return F.shiftrightunsigned(F.xxhash64(*of), 11) / F.lit(float(1 << 53))
+
+
 def poisson_count(uniform: Column, rate: Column) -> Column:
-    """The smallest n with P(X <= n) > uniform for a Poisson variable of mean ``rate``.
+    """The smallest n with P(X <= n) > uniform for a Poisson variable X of mean ``rate``.
 
-    The rate is split into a whole part, which is copied for sure, and a rest
-    only where it exceeds 50, so that sums of probabilities stay exact.
+    A rate above 50 is split into equal parts of at most 50, so that sums of
+    probabilities stay exact. Each part has a count of its own, from a hash of
+    ``uniform`` and its number; their sum is again a Poisson variable.
     """
-    sure = F.when(rate > 50, F.floor(rate - 50)).otherwise(F.lit(0)).cast("double")
-    mean = rate - sure
+    parts = F.greatest(F.ceil(rate / 50), F.lit(1)).cast("int")
     # exp(-50) * 50^n / n! is below 1e-15 from n = 120 on.
     terms = F.sequence(F.lit(0), F.lit(120))
-    state = F.struct(F.exp(-mean).alias("chance"), F.exp(-mean).alias("below"), F.lit(0).alias("count"))
 
-    def step(s: Column, n: Column) -> Column:
-        chance = s.chance * mean / (n + 1)
-        return F.struct(chance.alias("chance"), (s.below + chance).alias("below"), (s["count"] + (s.below <= uniform).cast("int")).alias("count"))
+    def part(mean: Column, i: Column) -> Column:
+        own = F.when(i == 0, uniform).otherwise(_chance(uniform, i))
+        return F.struct(mean.alias("mean"), own.alias("uniform"), F.exp(-mean).alias("none"))
+
+    def count(p: Column) -> Column:
+        def step(s: Column, n: Column) -> Column:
+            chance = s.chance * p["mean"] / (n + 1)
+            more = (s.below <= p.uniform).cast("int")
+            return F.struct(chance.alias("chance"), (s.below + chance).alias("below"), (s["count"] + more).alias("count"))
+
+        start = F.struct(p.none.alias("chance"), p.none.alias("below"), F.lit(0).alias("count"))
+        return F.aggregate(terms, start, step, lambda s: s["count"])
 
-    return (sure + F.aggregate(terms, state, step, lambda s: s["count"])).cast("int")
+    drawn = F.transform(F.transform(F.array_repeat(rate / parts, parts), part), count)
+    return F.aggregate(drawn, F.lit(0), lambda a, b: a + b)
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
@@ -63,8 +77,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """
     rates, _ = materialize(rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate")), "rates")
     rated = docs.join(rates, F.col("source").eqNullSafe(F.col("__source")), "left")
-    # The upper 53 bits of a hash as a number from 0 to 1.
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
+    chance = _chance(F.lit(seed), "doc_id", "text")
     count = poisson_count(F.col("__chance"), F.coalesce("__rate", F.lit(1.0)))
     copies = (
         rated.withColumn("__chance", chance).withColumn("__count", count).where("__count > 0")

@@ -236,6 +236,13 @@ def test_poisson_counts_and_mix(spark, docs, empty):
     assert mixing.mix_sources(empty, mixing.source_rates(empty, 0.5)).count() == 0
 
 
+def test_large_rates_keep_the_poisson_spread(spark):
+    u = spark.range(20_000).select(((F.col("id") + 0.5) / 20_000).cast("double").alias("u"))
+    count = mixing.poisson_count(F.col("u"), F.lit(520.0))
+    mean, variance = u.agg(F.avg(count), F.variance(count)).first()
+    assert abs(mean - 520) < 2 and abs(variance - 520) < 40
+
+
 def test_statistics_equal_plain_counts(docs):
     for r in quality_rules.text_statistics(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         words = (r.text or "").split()
