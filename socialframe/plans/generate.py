@@ -3,8 +3,8 @@
 Every random choice is a hash of (seed, purpose, row number), so a table is a
 pure function of its parameters: the same rows come out whatever the
 partitioning, and generation runs as one narrow stage over ``spark.range``
-with no shuffle. Lookup lists (nationalities, hobbies) are indexed once and
-broadcast; their size is checked first.
+with no shuffle. Lookup lists (nationalities, hobbies) are numbered once, by a
+sort over several tasks, and joined.
 
 Friendships need exactly ``n_edges`` distinct unordered pairs with no shared
 state between tasks. Each pair {x, y} of different members has one
@@ -18,9 +18,10 @@ diametrically opposite pairs are never drawn.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialframe.operators.relational import global_position
 from socialframe.tables import load_table
 
 # Kinds of relationship recorded in friendships.
@@ -53,9 +54,8 @@ def _indexed_lookup(values: DataFrame, column: str, idx: str) -> tuple[DataFrame
     size = values.count()
     if size == 0:
         raise ValueError(f"lookup list for {column} is empty")
-    w = Window.orderBy(F.col(column))
-    indexed = values.select(column).withColumn(idx, (F.row_number().over(w) - 1).cast("bigint"))
-    return indexed, size
+    indexed = global_position(values.select(column), [F.col(column)], idx)
+    return indexed.withColumn(idx, F.col(idx) - 1), size
 
 
 def _name(seed: int, i: Column) -> Column:

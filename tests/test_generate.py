@@ -100,3 +100,18 @@ def test_generators_have_no_shuffle(spark, lookups):
     df = G.generate_friendships(spark, 100, 1000, seed=1)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_lookup_values_are_numbered_in_several_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        values = spark.range(10_000).select(F.format_string("hobby %05d", F.col("id") % 9_000).alias("hobby"))
+        indexed, size = G._indexed_lookup(values, "hobby", "at")
+        rows = indexed.withColumn("task", F.spark_partition_id()).orderBy("at").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert size == 10_000 and [r["at"] for r in rows] == list(range(size))
+    assert [r.hobby for r in rows] == sorted(r.hobby for r in rows)
+    assert max(Counter(r.task for r in rows).values()) < size / 2
