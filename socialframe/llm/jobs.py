@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from socialframe.llm import (
     fingerprints,
     hilbert_shards,
+    lexical_search,
     license_scan,
     mixing,
     packing,
     quality_rules,
     secret_scan,
+    set_sketch,
     simhash,
+    source_divergence,
     substring_dedup,
     toxicity,
 )
@@ -179,3 +182,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"),
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark")
+    return lexical_search.search_items(docs, items, k=10)
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark them."""
+    return source_divergence.audit_sources(load_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with nearly the same four-word shingles."""
+    found = set_sketch.near_duplicate_sets(load_table(spark, folder, "documents"), size=4)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
