@@ -301,6 +301,89 @@ def monthly_active_users(access_log: DataFrame) -> DataFrame:
     )
 
 
+def session_length_distribution(access_log: DataFrame, gaps=(10, 20, 30, 60, 120)) -> DataFrame:
+    """``gap_minutes, length_minutes, n_accesses, n_sessions`` under several gaps.
+
+    As in ``visitor_sessions`` accesses are first counted per visitor and minute. The
+    session numbers of all gaps come from one ordered pass over these rows.
+    """
+    timed = access_log.where(F.col("access_time").isNotNull())
+    minutes = timed.groupBy("by_who", "access_time").agg(F.countDistinct("access_id").alias("n"))
+    w = Window.partitionBy("by_who").orderBy(F.col("access_time").desc())
+    pause = F.lag("access_time").over(w) - F.col("access_time")
+    numbers = [
+        F.struct(
+            F.lit(gap).alias("gap_minutes"),
+            F.sum(F.when(F.col("pause") > gap, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("session_no"),
+        )
+        for gap in gaps
+    ]
+    dealt = minutes.withColumn("pause", pause).select("by_who", "access_time", "n", F.array(*numbers).alias("numbers"))
+    sessions = (
+        dealt.select("by_who", "access_time", "n", F.inline("numbers"))
+        .groupBy("gap_minutes", "by_who", "session_no")
+        .agg((F.max("access_time") - F.min("access_time")).alias("length_minutes"), F.sum("n").alias("n_accesses"))
+    )
+    return sessions.groupBy("gap_minutes", "length_minutes", "n_accesses").agg(F.count(F.lit(1)).alias("n_sessions"))
+
+
+# Months held in one word of a member's activity bitmap.
+_WORD = 60
+
+
+def monthly_cohort_retention(access_log: DataFrame) -> DataFrame:
+    """``cohort_month, months_later, n_members, n_active, retention``.
+
+    A member's active months are the bits of a few numbers, set in one aggregate
+    over the log; everything after it works on one row per member. How many
+    numbers are needed follows from the range of ``access_time``.
+    """
+    timed = access_log.where(F.col("access_time").isNotNull())
+    date = event_date()
+    month = F.year(date) * 12 + F.month(date) - 1
+    first, last = timed.agg(F.min(month), F.max(month)).first()
+    first, last = first or 0, last or 0
+    at = month - first
+    words = [
+        F.bit_or(F.when(F.floor(at / _WORD) == i, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(at, F.lit(_WORD))))).alias(f"w{i}")
+        for i in range((last - first) // _WORD + 1)
+    ]
+    members = timed.groupBy("by_who").agg(F.min(at).alias("cohort"), *words)
+    active = F.array(*[
+        F.when(F.col(f"w{m // _WORD}").bitwiseAND(F.lit(1 << m % _WORD)) != 0, F.lit(m)) for m in range(last - first + 1)
+    ])
+    counts = members.select("cohort", F.explode(F.array_compact(active)).alias("month"))
+    counts = counts.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    # One row per cohort and month from here on.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    start = F.col("cohort") + first
+    return counts.withColumn("n_members", size).select(
+        F.make_date(F.floor(start / 12).cast("int"), (F.pmod(start, F.lit(12)) + 1).cast("int"), F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("months_later"),
+        "n_members", "n_active", (F.col("n_active") / F.col("n_members")).alias("retention"),
+    )
+
+
+def friend_activity_feed(friendships: DataFrame, access_log: DataFrame, k: int = 20) -> DataFrame:
+    """Every member's ``k`` latest accesses made by friends, ranked from the latest.
+
+    No feed can hold more than a friend's own ``k`` latest accesses, so each
+    visitor is cut down to those before they fan out to friends. Redelivered
+    copies share a dense rank, which spares a pass that removes them from the
+    whole log. The latest accesses are written out before the join, so that adaptive
+    execution can split the friends of a member with very many.
+    """
+    rows = access_log.where(F.col("what_page").isNotNull() & F.col("access_time").isNotNull())
+    latest = Window.partitionBy("by_who").orderBy("access_time", F.desc("access_id"))
+    own = rows.select("by_who", "access_id", "what_page", "access_type", "access_time")
+    own = own.withColumn("own_rank", F.dense_rank().over(latest)).where(F.col("own_rank") <= k)
+    own, _ = materialize(own.dropDuplicates(["access_id"]).drop("own_rank").withColumnRenamed("by_who", "friend_id"), "latest-accesses")
+    pairs, _ = materialize(friend_pairs(friendships), "friend-pairs")
+    feed = Window.partitionBy("id").orderBy("access_time", F.desc("access_id"))
+    ranked = pairs.join(own, "friend_id").withColumn("rank", F.row_number().over(feed)).where(F.col("rank") <= k)
+    return ranked.select("id", "rank", "friend_id", "access_id", "what_page", "access_type", event_time().alias("accessed_at"))
+
+
 # ------------------------------------------------- entry points over a folder
 
 
@@ -403,6 +486,22 @@ def monthly_active_users_job(spark, folder):
     return monthly_active_users(_t(spark, folder, "access_log"))
 
 
+def session_length_distribution_job(spark, folder):
+    """Session lengths and sizes under gaps of 10 minutes to two hours."""
+    return session_length_distribution(_t(spark, folder, "access_log"))
+
+
+def monthly_cohort_retention_job(spark, folder):
+    """Members of each starting month that were active again later."""
+    return monthly_cohort_retention(_t(spark, folder, "access_log"))
+
+
+def friend_activity_feed_job(spark, folder, k=20):
+    """The latest accesses of every member's friends, written as a table."""
+    feed = friend_activity_feed(_t(spark, folder, "friendships"), _t(spark, folder, "access_log"), k)
+    return materialize(feed, "friend-feed")[0]
+
+
 # ---------------------------------------------- the same results in SQL (DuckDB)
 
 _EVENT = "(TIMESTAMP '2027-01-01 00:00:00' - to_minutes({}))"
@@ -544,3 +643,35 @@ SELECT CAST(date_trunc('month', {_EVENT.format('access_time')}) AS DATE) AS mont
        count(DISTINCT by_who) AS n_active, count(DISTINCT access_id) AS n_accesses
 FROM access_log WHERE access_time IS NOT NULL GROUP BY 1
 """
+
+SESSION_LENGTHS_SQL = """
+WITH a AS (SELECT DISTINCT access_id, by_who, access_time FROM access_log WHERE access_time IS NOT NULL),
+g AS (SELECT unnest([10, 20, 30, 60, 120])::INTEGER AS gap_minutes),
+s AS (SELECT gap_minutes, by_who, access_id, access_time,
+        coalesce((lag(access_time) OVER v - access_time > gap_minutes)::INTEGER, 0) AS starts
+      FROM a, g WINDOW v AS (PARTITION BY gap_minutes, by_who ORDER BY access_time DESC, access_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY gap_minutes, by_who ORDER BY access_time DESC, access_id) AS session_no FROM s),
+t AS (SELECT gap_minutes, max(access_time) - min(access_time) AS length_minutes, count(*) AS n_accesses
+      FROM n GROUP BY gap_minutes, by_who, session_no)
+SELECT gap_minutes, length_minutes, n_accesses, count(*) AS n_sessions FROM t GROUP BY ALL
+"""
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT by_who, date_trunc('month', (TIMESTAMP '2027-01-01 00:00:00' - to_minutes(access_time)))::DATE AS month
+           FROM access_log WHERE access_time IS NOT NULL),
+c AS (SELECT by_who, min(month) AS cohort_month FROM m GROUP BY by_who),
+n AS (SELECT cohort_month, count(*) AS n_members FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, n_members,
+       count(*) AS n_active, count(*) / n_members AS retention
+FROM m JOIN c USING (by_who) JOIN n USING (cohort_month) GROUP BY cohort_month, month, n_members
+"""
+
+FRIEND_FEED_SQL = """
+WITH f AS (SELECT person_a AS id, person_b AS friend_id FROM friendships WHERE person_a != person_b
+           UNION SELECT person_b, person_a FROM friendships WHERE person_a != person_b),
+a AS (SELECT DISTINCT access_id, by_who, what_page, access_type, access_time FROM access_log
+      WHERE what_page IS NOT NULL AND access_time IS NOT NULL)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY access_time, access_id DESC) AS INTEGER) AS rank,
+       friend_id, access_id, what_page, access_type, (TIMESTAMP '2027-01-01 00:00:00' - to_minutes(access_time)) AS accessed_at
+FROM f JOIN a ON friend_id = by_who QUALIFY rank <= 20
+"""

@@ -122,6 +122,27 @@ def country_code_counts(profiles: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_values(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """``column_name, value, n_profiles, listed_value`` of values that a list lacks.
+
+    ``listed`` has one column. Values are compared exactly. ``listed_value`` is the
+    listed value that is equal without case and outer spaces (the first in
+    code point order), null if there is none. The table is cut down to its
+    distinct values first, so both joins are over a few rows.
+    """
+    (name,) = listed.columns
+    allowed = listed.select(F.col(name).alias("value")).where("value IS NOT NULL").distinct()
+    likely = allowed.groupBy(normalise_label("value").alias("key")).agg(F.min("value").alias("listed_value"))
+    used = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_profiles"))
+    missing = used.join(allowed, "value", "left_anti").withColumn("key", normalise_label("value"))
+    return missing.join(likely, "key", "left").select(F.lit(column).alias("column_name"), "value", "n_profiles", "listed_value")
+
+
+def unlisted_profile_values(profiles: DataFrame, nationalities: DataFrame, hobbies: DataFrame) -> DataFrame:
+    """Nationalities and hobbies of profiles that their lookup lists don't hold."""
+    return unlisted_values(profiles, "nationality", nationalities).unionByName(unlisted_values(profiles, "hobby", hobbies))
+
+
 def hobby_weights(hobby_list: DataFrame) -> DataFrame:
     """Each distinct hobby name with its listing count and share of all rows.
 

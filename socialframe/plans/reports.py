@@ -269,6 +269,13 @@ def run_all_reports(
     return spark.createDataFrame(summary, "report string, path string, n_rows bigint")
 
 
+def report_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``report, line``: every line of the eight written reports."""
+    paths = [f"{out_dir.rstrip('/')}/{name}" for name in REPORT_NAMES]
+    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+    return spark.read.text(paths).select(folder.alias("report"), F.col("value").alias("line"))
+
+
 # ------------------------------------------------- entry points over a folder
 #
 # Each takes a SparkSession and a folder of Parquet tables, runs the whole

@@ -126,16 +126,17 @@ def parse_upload_lines(upload_lines: DataFrame, table: str, select_by: str = "pr
 
 def load_upload(
     upload_lines: DataFrame, table: str, target_path: str, quarantine_path: str,
-    staging_path: str,
+    staging_path: str, select_by: str = "prefix",
 ) -> DataFrame:
     """Parse one table's uploads, append valid rows and quarantine bad lines.
 
     The lines are parsed once into ``staging_path``; valid rows are then
     appended to the table at ``target_path`` and failures (file, line number,
     reason and the raw line id) to the quarantine table. Returns the valid
-    rows with their ``file_name`` and ``line_no``.
+    rows with their ``file_name`` and ``line_no``. ``select_by`` picks the files as
+    in ``parse_upload_lines``.
     """
-    parsed = parse_upload_lines(upload_lines, table, select_by="startswith")
+    parsed = parse_upload_lines(upload_lines, table, select_by)
     parsed.write.mode("errorifexists").parquet(staging_path)
     staged = upload_lines.sparkSession.read.parquet(staging_path)
     names = [f.name for f in CSV_SCHEMAS[table].fields]

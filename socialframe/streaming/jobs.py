@@ -9,11 +9,9 @@ what has arrived and stop, or ``{"processingTime": "1 minute"}``).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from socialframe.functions import event_time, normalise_label
 from socialframe.operators.relational import top_k_per_group
@@ -288,62 +286,45 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("alert_at", T.TimestampNTZType()),
     ]
 )
-_ALERT_STATE = T.StructType([T.StructField("last_us", T.LongType())])
-_IDLE_US = 90 * 24 * 3600 * 1_000_000
-
-
-def _inactivity(key, batches, state):
-    """Per member: alert for every 90-day silence, remembering the latest event.
-
-    A silence is seen either between consecutive events (the last one
-    remembered and those of the current micro-batch, in event order) or when
-    the watermark passes the remembered event plus 90 days without news.
-    Only this member's rows of one micro-batch are in memory at a time.
-    """
-    if state.hasTimedOut:
-        (last_us,) = state.get
-        state.remove()
-        yield _alerts(key[0], [last_us])
-        return
-    times = [pdf["event_at"].dropna().astype("int64") // 1000 for pdf in batches]
-    seen = pd.concat(times) if times else pd.Series([], dtype="int64")
-    if seen.empty:
-        return
-    ordered = seen.drop_duplicates().sort_values()
-    if state.exists:
-        ordered = pd.concat([pd.Series([state.get[0]]), ordered[ordered > state.get[0]]])
-    gaps = ordered.diff().iloc[1:]
-    starts = ordered.iloc[:-1][(gaps > _IDLE_US).to_numpy()]
-    if len(starts):
-        yield _alerts(key[0], starts.tolist())
-    latest_us = int(ordered.iloc[-1])
-    state.update((latest_us,))
-    # Event-time timeouts are compared with the watermark in epoch millis.
-    state.setTimeoutTimestamp((latest_us + _IDLE_US) // 1000)
-
-
-def _alerts(by_who, last_us_values):
-    last = pd.to_datetime(pd.Series(last_us_values, dtype="int64"), unit="us")
-    return pd.DataFrame(
-        {
-            "by_who": [by_who] * len(last),
-            "last_seen_at": last,
-            "alert_at": last + pd.Timedelta(microseconds=_IDLE_US),
-        }
-    )
+IDLE = "2160 hours"
 
 
 def start_inactivity_alerts(stream: DataFrame, profiles: DataFrame, table: str, checkpoint: str,
-                            trigger=None, lateness: str = LATENESS_LIMIT):
+                            trigger=None, lateness: str = LATENESS_LIMIT, idle: str = IDLE):
     """Alert when a member has no access for 90 days of event time.
 
-    State is one timestamp per member, kept by ``applyInPandasWithState``
-    with an event-time timeout; members are spread over state partitions by
-    id. Alerts are joined with the static profiles to carry the name.
+    A member's accesses form a session that an ``idle`` gap ends. It is written
+    once the watermark has passed the gap, so accesses up to ``lateness`` late still
+    fill it, and the answer does not depend on how the log is cut into
+    micro-batches. The state holds one row per open session. An access counts
+    at its arrival if its clock runs ahead of that.
     """
-    rows = _with_event_time(stream).select("by_who", "event_at", "__event_ts").withWatermark("__event_ts", lateness)
-    alerts = rows.groupBy("by_who").applyInPandasWithState(
-        _inactivity, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    rows = _with_event_time(stream).select("by_who", "__event_ts").withWatermark("__event_ts", lateness)
+    silent = rows.groupBy("by_who", F.session_window("__event_ts", idle).alias("active")).agg(F.max("__event_ts").alias("last_seen_at"))
+    alerts = silent.select(
+        "by_who", F.col("last_seen_at").cast("timestamp_ntz").alias("last_seen_at"), F.col("active.end").cast("timestamp_ntz").alias("alert_at")
     )
     named = alerts.join(profiles.select(F.col("id").alias("by_who"), "name"), "by_who", "left")
     return _writer(named, checkpoint, trigger, "append").format("parquet").start(table)
+
+
+# ----------------------------------------------- friendship count table
+
+
+FRIEND_COUNTS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_friends", T.LongType())])
+
+
+def start_friend_counts(stream: DataFrame, sink_root: str, checkpoint: str, trigger=None):
+    """Friendship ends per member, each ``rel_id`` once however often it is delivered.
+
+    Known record ids and counts are state of the query, saved with its
+    progress: a batch that runs again after a stop starts from the same state and
+    commits the same version of the count table. A copy may come at any time,
+    so ids are never dropped; on a large table set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB store, which
+    keeps them on disk. A member with very many records is counted in parts
+    before the shuffle.
+    """
+    once = stream.select("rel_id", "person_a", "person_b").dropDuplicates(["rel_id"])
+    counts = once.select(F.explode(F.array("person_a", "person_b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_friends"))
+    return _start_upsert(counts, sink_root, ["id"], checkpoint, trigger)

@@ -27,6 +27,9 @@ CASES = [
     (A.visitor_sessions_job, A.VISITOR_SESSIONS_SQL),
     (A.active_users_by_window_job, A.ACTIVE_USERS_BY_WINDOW_SQL),
     (A.monthly_active_users_job, A.MONTHLY_ACTIVE_USERS_SQL),
+    (A.monthly_cohort_retention_job, A.COHORT_RETENTION_SQL),
+    (A.session_length_distribution_job, A.SESSION_LENGTHS_SQL),
+    (A.friend_activity_feed_job, A.FRIEND_FEED_SQL),
 ]
 
 
@@ -64,3 +67,27 @@ def hot_folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_access_job_on_hot_keys(spark, hot_folder, job, sql):
     assert_same_rows(job(spark, hot_folder), duckdb_rows(hot_folder, sql))
+
+
+def test_feed_of_a_celebritys_friends(spark):
+    """A made-up graph: member 1 is everyone's friend and visits most, copies included."""
+    friendships = spark.createDataFrame([(i, 1, i) for i in range(2, 400)] + [(i, i, 1) for i in range(2, 50)], "rel_id bigint, person_a bigint, person_b bigint")
+    rows = [(i, 1 if i % 3 else i % 40, i % 7 or None, "like", i % 50) for i in range(1, 2000)]
+    log = spark.createDataFrame(rows + rows[::5], "access_id bigint, by_who bigint, what_page bigint, access_type string, access_time bigint")
+    got = {}
+    for r in A.friend_activity_feed(friendships, log, k=7).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["access_id"]))
+    visits = {r[0]: r for r in rows if r[2] is not None}.values()
+    for member in (1, 2, 60, 399):
+        friends = set(range(2, 400)) if member == 1 else {1}
+        feed = sorted((r[4], -r[0]) for r in visits if r[1] in friends)[:7]
+        assert sorted(got[member]) == [(i + 1, -a) for i, (_, a) in enumerate(feed)]
+
+
+def test_retention_over_more_months_than_a_word_holds(spark):
+    """Made-up accesses over twenty years."""
+    month = 60 * 24 * 31
+    log = spark.createDataFrame([(1, 0), (1, 240 * month), (1, 100 * month), (2, 240 * month), (3, None)], "by_who bigint, access_time bigint")
+    rows = {(r["months_later"], r["n_members"], r["n_active"]) for r in A.monthly_cohort_retention(log).collect()}
+    assert len(rows) == 3 and (0, 2, 2) in rows and all(m == 2 for _, m, _ in rows)
+    assert A.monthly_cohort_retention(log.where("by_who > 3")).count() == 0

@@ -6,10 +6,14 @@ import os
 import pytest
 
 from socialframe.plans import ingest
-from socialframe.schemas import PROFILES_SCHEMA
-from socialframe.sources.uploads import parse_upload_lines
+from socialframe.plans.members import unlisted_values
+from socialframe.plans.refresh import UPLOAD_REFRESH_SQL, UploadStore, upload_refresh
+from socialframe.schemas import CSV_SCHEMAS, PROFILES_SCHEMA
+from socialframe.sources.delimited import read_lookup_csv, write_lookup_csv
+from socialframe.sources.uploads import load_upload, parse_upload_lines
+from socialframe.sources.versioned import VersionedTable
 from socialframe.tables import load_table
-from tests.conftest import as_bag, data_root
+from tests.conftest import as_bag, assert_same_rows, data_root, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -193,3 +197,77 @@ def test_report_tsv_roundtrip(spark, folder_name, tmp_path):
 
     want = friend_counts(p, f).select("id", "name", "n_friends").collect()
     assert as_bag(tuple(r) for r in back.collect()) == as_bag(tuple(r) for r in want)
+
+
+def test_lookup_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
+    """Values made up to be hard to quote."""
+    values = ['play "go", chess', " tea ", "a,b", '"', "caf\u00e9\u00a0", "plain", ""]
+    source = spark.createDataFrame([(v, "x") for v in values], "`Hobby-name` string, Type string")
+    write_lookup_csv(source, str(tmp_path / "hobbies.csv"))
+    (tmp_path / "more.csv").write_text('Type,Hobby-name\nx,"say ""hi"", twice"\n')
+    got = read_lookup_csv(spark, str(tmp_path / "hobbies.csv"), "Hobby-name").union(read_lookup_csv(spark, str(tmp_path / "more.csv"), "Hobby-name"))
+    assert sorted(r[0] for r in got.collect()) == sorted([*values, 'say "hi", twice'])
+
+
+def test_unlisted_values_name_the_likely_entry(spark):
+    profiles = spark.createDataFrame([("Dane ",), ("dane",), ("dane",), ("Dane",), ("Martian",), (None,)], "nationality string")
+    listed = spark.createDataFrame([("Dane",), ("DANE",), ("Dane",), ("Swede",)], "name string")
+    rows = {tuple(r)[1:] for r in unlisted_values(profiles, "nationality", listed).collect()}
+    assert rows == {("Dane ", 1, "DANE"), ("dane", 2, "DANE"), ("Martian", 1, None)}
+
+
+def test_profile_uploads_take_only_their_own_files(spark, tmp_path):
+    lines = [(1, "profiles-1.csv", 1, "1,Ann,,,"), (2, "profiles2-1.csv", 1, "2,Bob,,,")]
+    lines = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no int, line string")
+    got = load_upload(lines, "profiles", *(str(tmp_path / p) for p in ("table", "bad", "staging")))
+    assert [r["id"] for r in got.collect()] == [1]
+
+
+UPLOADS = [
+    (1, "profiles-1.csv", 1, "7,Second,,,"), (0, "profiles-2.csv", 1, "7,First,,,"), (2, "profiles-1.csv", 2, "1,Taken,,,"),
+    (3, "friendships-1.csv", 1, "5,7,7,,"), (4, "friendships-1.csv", 2, "6,x,7,,"), (5, "access_log-1.csv", 1, "3,7,,,"),
+]
+
+
+def _upload_store(spark, root):
+    """A store with one made-up record in each table, and some made-up uploads."""
+    store = UploadStore(spark, root)
+    tables = {
+        "profiles": spark.createDataFrame([(1, "Old", None, None, None)], CSV_SCHEMAS["profiles"]),
+        "friendships": spark.createDataFrame([(1, 1, 2, None, None)], CSV_SCHEMAS["friendships"]),
+        "access_log": spark.createDataFrame([(1, 1, 2, None, 5), (1, 1, 2, None, 5)], CSV_SCHEMAS["access_log"]),
+    }
+    store.start(tables)
+    return store, spark.createDataFrame(UPLOADS, "line_id bigint, file_name string, line_no int, line string")
+
+
+def test_uploads_join_the_tables_once(spark, tmp_path):
+    store, lines = _upload_store(spark, str(tmp_path))
+    assert store.refresh(lines) and not store.refresh(lines)
+    assert {tuple(r) for r in store.totals().collect()} == {(1, "Old", False, 1, 1, 1), (7, "First", True, 2, 1, 0)}
+    assert [(r["line_id"], r["reason"]) for r in store.quarantine().collect()] == [(4, "bad_number")]
+    assert store.table("access_log").count() == 3
+
+
+def test_a_refresh_that_stops_between_tables_changes_none(spark, tmp_path, monkeypatch):
+    store, lines = _upload_store(spark, str(tmp_path))
+    path = VersionedTable.path
+
+    def fail_at_second_table(self, version, part):
+        if version > 1 and part == "friendships":
+            raise OSError("disk gone")
+        return path(self, version, part)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(VersionedTable, "path", fail_at_second_table)
+        with pytest.raises(OSError):
+            store.refresh(lines)
+    assert [store.table(t).count() for t in ("profiles", "friendships", "access_log")] == [1, 1, 2]
+    assert store.refresh(lines)
+    assert [store.table(t).count() for t in ("profiles", "friendships", "access_log")] == [2, 2, 3]
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_upload_refresh_matches_sql(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    assert_same_rows(upload_refresh(spark, folder), duckdb_rows(folder, UPLOAD_REFRESH_SQL))
