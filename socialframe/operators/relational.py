@@ -76,14 +76,30 @@ def semi_join(df: DataFrame, keys: DataFrame, on, broadcast: bool = False) -> Da
     return df.join(right, on=on, how="left_semi")
 
 
+# Most rows of a count table that is sent to every task, some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has ``most`` rows at most.
+
+    The rows are computed once, into the checkpoint folder, and counted there.
+    A larger table is returned without the hint, for a join that shuffles.
+    """
+    from socialframe.session import materialize
+
+    stored, _ = materialize(df, "counts")
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def attach_counts(
     df: DataFrame, *counts: DataFrame, on, strategy: str | None = None
 ) -> DataFrame:
     """Left outer join of ``df`` with one or more count tables, missing counts 0.
 
     ``strategy`` is ``None`` (planner's choice), ``"merge"`` (shuffled
-    sort-merge join) or ``"broadcast"`` (the count table is sent to every
-    task -- only for count tables known to be small).
+    sort-merge join) or ``"broadcast"`` (a count table is sent to every task if
+    it has few enough rows, see ``broadcast_if_small``).
     """
     out = df
     fill: list[str] = []
@@ -92,7 +108,7 @@ def attach_counts(
         if strategy == "merge":
             c = c.hint("merge")
         elif strategy == "broadcast":
-            c = F.broadcast(c)
+            c = broadcast_if_small(c)
         elif strategy is not None:
             raise ValueError(f"unknown join strategy {strategy!r}")
         fill += [name for name in c.columns if name not in keys]

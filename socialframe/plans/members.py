@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from socialframe.functions import normalise_label, yymmdd_year
 from socialframe.operators.relational import degree, global_position, symmetric_edges
 from socialframe.plans.reports import friend_counts
+from socialframe.session import materialize
 from socialframe.tables import load_table
 
 
@@ -183,6 +184,8 @@ def dangling_references(profiles: DataFrame, friendships: DataFrame, access_log:
         .join(profiles.select("id"), "id", "left_anti")
         .withColumnRenamed("id", "missing_id")
     )
+    # Stored, so adaptive execution can split the accesses of a page that is missed often.
+    missing, _ = materialize(missing, "missing-ids")
     return references.join(missing, "missing_id", "left_semi").select(
         "source", "row_id", "column_name", "missing_id"
     ).distinct()

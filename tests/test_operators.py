@@ -139,3 +139,15 @@ def test_table_csv_leading_zeros_and_blank_lines(spark, tmp_path):
     out = str(tmp_path / "out")
     write_table_csv(read_table_csv(spark, str(path), "profiles"), out)
     assert rows(read_table_csv(spark, out, "profiles")) == rows(read_table_csv(spark, str(path), "profiles"))
+
+
+def test_only_small_count_tables_are_broadcast(spark):
+    counts = spark.range(50).withColumn("n", F.lit(1))
+    small, large = (spark.range(60).join(O.broadcast_if_small(counts, most), "id") for most in (50, 49))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (small, large)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]
