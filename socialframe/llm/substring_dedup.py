@@ -13,7 +13,9 @@ smallest document of each is found.
 
 Both searches settle within a batch what can be settled there and send on at
 most two rows of a hash, so a passage found in a third of all documents is no
-hot key. Exact copies of a text are found by its digest and never compared.
+hot key. Nor is a line that one text repeats: only its first place travels, and
+the others are found again where the text is at hand. Exact copies of a text are
+found by its digest and never compared.
 
 Null and empty texts have no words. Documents without an id count as the last
 ones. Rows with equal id and text get equal results. Other columns stay.
@@ -29,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialframe.session import materialize
+from socialframe.session import RunState, materialize
 
 WINDOW = 50
 PERIOD = 31
@@ -61,6 +63,21 @@ def window_hashes(words: np.ndarray, size: int, spread: int = _SPREAD[0]) -> np.
     return (found ^ (found >> np.uint64(29))) * np.uint64(_SPREAD[1])
 
 
+def first_places(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of ``places``, the first for each different hash."""
+    return places[np.unique(hashes[places], return_index=True)[1]]
+
+
+def equal_places(hashes: np.ndarray, places: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Those of ``places`` whose hash one of the places ``of`` has."""
+    return places[np.isin(hashes[places], hashes[of])]
+
+
+def _cover_places(count: int) -> np.ndarray:
+    places = np.arange(count)
+    return places[np.isin(places % PERIOD, COVER)]
+
+
 def _batch(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names)
 
@@ -109,8 +126,7 @@ def _anchors_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words) < WINDOW:
                 continue
             hashes = window_hashes(_hashes(words), ANCHOR)
-            places = np.arange(len(hashes))
-            places = places[np.isin(places % PERIOD, COVER)]
+            places = first_places(hashes, _cover_places(len(hashes)))
             found.append((hashes[places].view(np.int64), np.full(len(places), digest), places))
         if not found:
             continue
@@ -159,11 +175,13 @@ def _windows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if count <= 0:
                 continue
             near = np.zeros(count + PERIOD + 1, dtype=np.int64)
-            at = anchors.values.to_numpy(zero_copy_only=False)
+            hashes = window_hashes(words, ANCHOR)
+            at = equal_places(hashes, _cover_places(len(hashes)), anchors.values.to_numpy(zero_copy_only=False))
             np.add.at(near, np.maximum(at - (WINDOW - ANCHOR), 0), 1)
             np.add.at(near, np.minimum(at + 1, count), -1)
-            places = np.flatnonzero(np.cumsum(near)[:count])
-            key, check = (window_hashes(words, WINDOW, s)[places].view(np.int64) for s in _SPREAD)
+            hashes = [window_hashes(words, WINDOW, s) for s in _SPREAD]
+            places = first_places(hashes[0], np.flatnonzero(np.cumsum(near)[:count]))
+            key, check = (h[places].view(np.int64) for h in hashes)
             found.append((key, check, np.full(len(places), doc), np.full(len(places), digest), places))
         if not found:
             continue
@@ -202,7 +220,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if copied.as_py() and len(words) >= WINDOW:
                 gone[0] = 1
             elif places.is_valid:
-                at = places.values.to_numpy(zero_copy_only=False)
+                hashes = window_hashes(_hashes(words), WINDOW)
+                at = equal_places(hashes, np.arange(len(hashes)), places.values.to_numpy(zero_copy_only=False))
                 np.add.at(gone, at, 1)
                 np.add.at(gone, at + WINDOW, -1)
             stay = np.cumsum(gone)[:-1] == 0
@@ -218,19 +237,18 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept_text, n_words, n_removed`` for every row of ``docs``."""
+    state = RunState(docs.sparkSession, "passages")
     named = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     ).withColumn("digest", F.xxhash64("text"))
-    texts, _ = materialize(named.select("doc", "digest", F.crc32("text").alias("crc")), "digests")
-    firsts, _ = materialize(texts.groupBy("digest", "crc").agg(F.min("doc").alias("first")), "firsts")
+    texts = state.keep(named.select("doc", "digest", F.crc32("text").alias("crc")))
+    firsts = state.keep(texts.groupBy("digest", "crc").agg(F.min("doc").alias("first")))
     anchors = named.select("digest", "text").mapInArrow(_anchors_of, "key bigint, digest bigint, place bigint, settled bigint")
     shared = anchors.repartition("key").sortWithinPartitions("key").mapInArrow(
         _in_runs(_shared, ["digest", "place"]), "digest bigint, place bigint"
     )
-    shared, _ = materialize(shared.groupBy("digest").agg(F.collect_set("place").alias("places")), "shared")
-    shared, _ = materialize(
-        shared.join(firsts, "digest").groupBy(F.col("first").alias("doc"), "digest").agg(F.first("places").alias("places")), "anchors"
-    )
+    shared = state.keep(shared.groupBy("digest").agg(F.collect_set("place").alias("places")))
+    shared = state.keep(shared.join(firsts, "digest").groupBy(F.col("first").alias("doc"), "digest").agg(F.first("places").alias("places")))
     around = named.join(shared, ["doc", "digest"]).select("doc", "digest", "text", "places")
     windows = around.mapInArrow(_windows_of, "key bigint, check bigint, doc bigint, digest bigint, place bigint, settled bigint")
     repeats = windows.repartition("key").sortWithinPartitions("key").mapInArrow(
@@ -241,6 +259,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = texts.join(firsts, ["digest", "crc"]).where("first < doc").select("doc", "digest").distinct()
     fates = copies.select("doc", "digest", F.lit(True).alias("copied"), F.lit(None).cast("array<bigint>").alias("places"))
     fates, _ = materialize(fates.unionByName(repeats.withColumn("copied", F.lit(False))), "fates")
+    state.release_all_but(0)
     marked = named.join(fates, ["doc", "digest"], "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "places")
     kind = dict(docs.dtypes)["doc_id"]
     return marked.mapInArrow(_cut, f"doc_id {kind}, kept_text string, n_words bigint, n_removed bigint")

@@ -9,6 +9,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     assert Counter((r.doc_id, r.kept_text) for r in got) == Counter([(1, passage), *zip((7, 7, None, None), own, strict=True)])
 
 
+def test_a_line_repeated_ten_thousand_times_is_one_row_a_key(spark):
+    line, passage = prose(31, 12), prose(32, 70)
+    texts = [f"{line} " * 10_000 + passage, f"{passage} x {line} " + f"{line} " * 9, "y " * 10_000, "y " * 9_000 + "z"]
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert [got[i].n_removed for i in range(4)] == [0, 190, 0, 9_000]
+    assert got[1].kept_text == "x" and got[3].kept_text == "z"
+    batch = pa.RecordBatch.from_arrays([pa.array([5]), pa.array([texts[2].encode()])], ["digest", "text"])
+    assert [b.num_rows for b in substring_dedup._anchors_of([batch])] == [1]
+
+
 def test_difference_cover_meets_every_shift():
     cover = substring_dedup.COVER
     assert {(a - b) % substring_dedup.PERIOD for a in cover for b in cover} == set(range(substring_dedup.PERIOD))
