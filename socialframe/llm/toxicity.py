@@ -13,8 +13,13 @@ against it. The model is linear over the words and word beginnings that make
 up a clearly larger part of confirmed toxic texts than of unlabelled ones. How
 densely they stand counts, so one unlucky word in a long text weighs little.
 Of texts that nearly agree only one is learnt from, as chance words of a much
-copied text would look like evidence. The model's size is bounded by
-``MAX_FEATURES``, so every scoring task can receive it.
+copied text would look like evidence.
+
+The model is fitted on a bounded sample of documents: at most ``MAX_POSITIVE``
+confirmed and ``MAX_UNLABELLED`` other ones, those with the smallest hashes of their
+id, so two runs take the same. Their texts stay in the tasks. The driver
+receives six numbers a text to tell near copies, then the words that speak for
+toxicity, and then each text's densities of those words only.
 
 Defined results: null and empty texts have no features and score the bias,
 repeated rows score alike, an empty table gives an empty table, and without
@@ -24,7 +29,7 @@ through untouched.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
 
@@ -35,18 +40,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from socialframe.llm.rows import map_text
+from socialframe.session import RunState
 
 # Most training rows taken from each side; the choice is by a hash of the id.
 MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 12_000
-# Largest vocabulary of the model, strongest features first.
-MAX_FEATURES = 5_000
 PREFIX_BYTES = (4, 5, 6, 7)
 # A feature counts in full where it is about one in so many words.
 FULL_DENSITY = 64
 # Log-likelihood by which toxic texts must speak for a feature.
 LEAST_EVIDENCE = 2.0
 DEFAULT_PRIOR = 0.1
+# Densities are summed as whole numbers of this part, so sums don't depend on order.
+UNITS = 1 << 20
 
 # ASCII letters in lower case; other ASCII becomes a space, the rest stays.
 _LETTERS = bytes(
@@ -71,21 +77,24 @@ def features(text: bytes | None, known: Container[bytes] | None = None) -> dict[
     return {f: min(1.0, n * full) for f, n in counts.items()}
 
 
-def unlike_texts(texts: list[bytes]) -> list[bytes]:
-    """The texts without those that nearly agree with an earlier one.
+def near_marks(text: bytes | None) -> list[int]:
+    """The smallest hashes of a text's word triples, each under another multiplier."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, (text or b"").lower().split() or [b""]), dtype=np.uint64)
+    hashes = words[:-2] * _MULTIPLIERS[0] ^ words[1:-1] * _MULTIPLIERS[1] ^ words[2:] if len(words) > 2 else words
+    return [int((hashes * m).min() >> np.uint64(1)) for m in _MULTIPLIERS]
+
 
-    Texts nearly agree if at least half of their smallest hashes of word
-    triples, each under another multiplier, have been seen before.
+def unlike_texts(marks: list[list[int]]) -> list[int]:
+    """Numbers of the texts without those that nearly agree with an earlier one.
+
+    Texts nearly agree if at least half of their ``near_marks`` have been seen before.
     """
     seen: set[tuple[int, int]] = set()
     kept = []
-    for text in texts:
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split() or [b""]), dtype=np.uint64)
-        hashes = words[:-2] * _MULTIPLIERS[0] ^ words[1:-1] * _MULTIPLIERS[1] ^ words[2:] if len(words) > 2 else words
-        lows = [(i, int((hashes * m).min())) for i, m in enumerate(_MULTIPLIERS)]
-        if 2 * sum(low in seen for low in lows) < len(lows):
-            seen.update(lows)
-            kept.append(text)
+    for number, lows in enumerate(marks):
+        if 2 * sum(low in seen for low in enumerate(lows)) < len(lows):
+            seen.update(enumerate(lows))
+            kept.append(number)
     return kept
 
 
@@ -102,46 +111,29 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-min(max(margin, -30.0), 30.0))))
 
 
-def _vocabulary(positive: list[bytes], unlabelled: list[bytes]) -> list[bytes]:
-    """Features at least twice as dense, by clear evidence, in toxic texts."""
-    texts_with: Counter = Counter()
-    toxic: defaultdict = defaultdict(float)
-    usual: defaultdict = defaultdict(float)
-    for text in positive:
-        for f, x in features(text).items():
-            texts_with[f] += 1
-            toxic[f] += x
-    toxic = {f: x for f, x in toxic.items() if texts_with[f] >= 3}
-    for text in unlabelled:
-        for f, x in features(text, toxic).items():
-            usual[f] += x
-    evidence = {}
-    for f, x in toxic.items():
-        expected = len(positive) * (usual[f] + 0.3) / len(unlabelled)
-        likelihood = x * np.log(x / expected) - (x - expected)
-        if x > 2 * expected and likelihood > LEAST_EVIDENCE:
-            evidence[f] = likelihood
-    return sorted(evidence, key=lambda f: (-evidence[f], f))[:MAX_FEATURES]
-
-
-def fit_positive_unlabelled(
-    positive: list[bytes], unlabelled: list[bytes], prior: float,
-    steps: int = 400, rate: float = 0.05, decay: float = 1e-4,
+def speaks_for_toxicity(toxic: float, expected: float, least: float = LEAST_EVIDENCE) -> bool:
+    """Whether a feature is twice as dense as expected in toxic texts, by clear evidence."""
+    return toxic > 2 * expected and toxic * np.log(toxic / expected) - (toxic - expected) > least
+
+
+def train(
+    known: list[dict[bytes, float]], toxic: np.ndarray, prior: float,
+    steps: int = 400, rate: float = 0.05, decay: float = 1e-3,
 ) -> ToxicityModel:
-    """Minimise the non-negative risk over the vocabulary with Adam steps."""
+    """Minimise the non-negative risk with Adam steps.
+
+    ``known`` has the densities of each text, ``toxic`` marks confirmed ones.
+    """
     prior = min(max(prior, 1e-3), 0.999)
     base = float(np.log(prior / (1 - prior)))
-    positive, unlabelled = unlike_texts(positive), unlike_texts(unlabelled)
-    vocabulary = _vocabulary(positive, unlabelled) if positive and unlabelled else []
-    if not vocabulary:
+    vocabulary = sorted({f for k in known for f in k})
+    if not vocabulary or toxic.all():
         return ToxicityModel({}, base)
     slot = {f: i for i, f in enumerate(vocabulary)}
-    known = [features(text, slot) for text in positive + unlabelled]
     owner = np.repeat(np.arange(len(known)), [len(k) for k in known])
     column = np.fromiter((slot[f] for k in known for f in k), dtype=np.int64, count=len(owner))
     density = np.fromiter((x for k in known for x in k.values()), dtype=float, count=len(owner))
-    toxic = np.arange(len(known)) < len(positive)
-    share = np.where(toxic, prior / len(positive), 1 / len(unlabelled))
+    share = np.where(toxic, prior / max(toxic.sum(), 1), 1 / (~toxic).sum())
     theta = np.zeros(len(vocabulary) + 1)
     theta[-1] = base
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -162,30 +154,64 @@ def fit_positive_unlabelled(
     return ToxicityModel({f: float(theta[i]) for f, i in slot.items()}, float(theta[-1]))
 
 
-def _some(rows: DataFrame, most: int, key: str) -> DataFrame:
-    """At most ``most`` rows, chosen evenly by a hash of ``key``."""
-    share = most / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("training rows")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return rows.limit(most)
+def _some_ids(ids: DataFrame, most: int) -> DataFrame:
+    """The ``most`` ids with the smallest hashes; a share of all ids is sorted for it."""
+    order = F.pmod(F.xxhash64("doc_id", F.lit("training rows")), F.lit(1 << 40))
+    share = 1.2 * most / max(ids.count(), 1) + 1e-9
+    few = ids.where(order < int(share * (1 << 40))) if share < 1 else ids
+    return few.orderBy(order, "doc_id").limit(most)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the toxic ids of ``labels`` (doc_id, toxic) and the texts of ``docs``.
 
     The class prior is the toxic share of the labelled rows, ``DEFAULT_PRIOR``
-    without any. At most ``MAX_POSITIVE`` confirmed and ``MAX_UNLABELLED``
-    other texts are used; labels that are null or without a text are ignored.
+    without any. Labels that are null or without a text are ignored, and so are
+    documents without an id.
     """
+    state = RunState(docs.sparkSession, "toxicity-sample")
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").distinct()
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    toxic = _some(labels.where("toxic = 1"), MAX_POSITIVE, "doc_id").select("doc_id")
-    text = F.col("text").cast("binary").alias("text")
-    # The id list holds MAX_POSITIVE rows at most, so broadcasting it is safe.
-    positive = docs.join(F.broadcast(toxic), "doc_id", "left_semi").select(text).limit(MAX_POSITIVE)
-    unlabelled = _some(docs.select("doc_id", "text"), MAX_UNLABELLED, "doc_id").select(text)
-    taken = [[bytes(r[0] or b"") for r in rows.toLocalIterator()] for rows in (positive, unlabelled)]
-    return fit_positive_unlabelled(*taken, DEFAULT_PRIOR if prior is None else prior)
+    positive = _some_ids(labels.where("toxic = 1").select("doc_id"), MAX_POSITIVE).withColumn("toxic", F.lit(True))
+    others = _some_ids(docs.where("doc_id IS NOT NULL").select("doc_id"), MAX_UNLABELLED).withColumn("toxic", F.lit(False))
+    # Both lists together hold MAX_POSITIVE + MAX_UNLABELLED ids, so broadcasting them is safe.
+    chosen = F.broadcast(state.keep(positive.unionByName(others)))
+    text = F.col("text").cast("binary")
+    sample = state.keep(docs.join(chosen, "doc_id").select(
+        "doc_id", "toxic", text.alias("text"), F.xxhash64("text").alias("digest"), map_text(near_marks, T.ArrayType(T.LongType()), text).alias("marks")
+    ))
+    rows = sample.select("doc_id", "toxic", "digest", "marks").distinct().orderBy(F.desc("toxic"), "doc_id", "digest").collect()
+    kept = [rows[i][:3] for side in (True, False) for i in _unlike_of(rows, side)]
+    n_toxic = sum(toxic for _, toxic, _ in kept)
+    if n_toxic in (0, len(kept)):
+        state.release_all_but(0)
+        return train([], np.array([], dtype=bool), DEFAULT_PRIOR if prior is None else prior)
+    taken = docs.sparkSession.createDataFrame(kept, sample.select("doc_id", "toxic", "digest").schema)
+    names = ["doc_id", "toxic", "digest"]
+    texts = state.keep(sample.join(F.broadcast(taken), names).dropDuplicates(names).select(*names, "text"))
+
+    dense = T.MapType(T.BinaryType(), T.LongType())
+    found = map_text(lambda t: [(f, round(x * UNITS)) for f, x in features(t).items()], dense, F.col("text"))
+    totals = texts.select("toxic", F.explode(found).alias("feature", "density")).groupBy("feature").agg(
+        F.count_if("toxic").alias("texts"), F.sum(F.when(F.col("toxic"), F.col("density"))).alias("toxic"),
+        F.coalesce(F.sum(F.when(~F.col("toxic"), F.col("density"))), F.lit(0)).alias("usual"),
+    )
+    scale = n_toxic / (len(kept) - n_toxic)
+    expected = scale * (F.col("usual") / UNITS + 0.3)
+    likely = totals.where("texts >= 3").withColumn("expected", expected).where(F.col("toxic") / UNITS > 2 * F.col("expected"))
+    vocabulary = {bytes(r.feature) for r in likely.collect() if speaks_for_toxicity(r.toxic / UNITS, r.expected)}
+
+    known = map_text(lambda t: list(features(t, vocabulary).items()), T.MapType(T.BinaryType(), T.DoubleType()), F.col("text"))
+    learnt = texts.select(*names, known.alias("known")).orderBy(F.desc("toxic"), "doc_id", "digest").collect()
+    state.release_all_but(0)
+    densities = [{bytes(f): x for f, x in sorted(r.known.items())} for r in learnt]
+    return train(densities, np.array([r.toxic for r in learnt]), DEFAULT_PRIOR if prior is None else prior)
+
+
+def _unlike_of(rows: list, toxic: bool) -> list[int]:
+    """Numbers of the rows of one side without near copies of earlier ones."""
+    side = [i for i, r in enumerate(rows) if r.toxic == toxic]
+    return [side[i] for i in unlike_texts([rows[i].marks for i in side])]
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import re
 import string
 from collections import Counter
 
@@ -273,20 +272,29 @@ def test_rules_find_the_bad_rows(spark):
     assert rules and table.where(quality_rules.verdict(rules) == F.col("bad")).count() == 0
 
 
-def test_toxic_texts_score_higher_when_held_out():
-    def made(i: int, toxic: bool) -> bytes:
-        return (prose(i, 60) + (f" blorg{i % 7} {prose(i + 1, 20)}" if toxic else "")).encode()
+def made_labels(spark, first: int, n: int):
+    """Texts made up for the test, every fifth with a made-up insult, and labels for them."""
+    rows = [(i, prose(i, 60) + (f" blorg{i % 3} {prose(i + 1, 20)}" if i % 5 == 0 else "")) for i in range(first, first + n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    return docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
 
-    model = toxicity.fit_positive_unlabelled(
-        [made(i, True) for i in range(200)], [made(1000 + i, i % 10 == 0) for i in range(1000)], 0.1
-    )
-    right = sum((model.score(made(5000 + i, i % 2 == 0)) >= 0.5) == (i % 2 == 0) for i in range(200))
-    assert right >= 190
-    assert model.score(b"") < 0.5 and not re.search("nan", str(model.bias))
+
+def test_toxic_texts_score_higher_when_held_out(spark, docs, empty):
+    known, labels = made_labels(spark, 0, 600)
+    odd = spark.createDataFrame([(None, 1), (3, None)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(known.unionByName(docs.select("doc_id", "text").where("doc_id IS NULL")), labels.unionByName(odd))
+    assert model == toxicity.fit_toxicity(known.repartition(5), labels)
+    unseen, expected = made_labels(spark, 5000, 200)
+    right = toxicity.score_texts(unseen, model, "score").join(expected, "doc_id").where("(score >= 0.5) = (toxic = 1)")
+    assert right.count() >= 190
+    assert model.score(b"") == model.score(None) < 0.5
+    assert toxicity.score_texts(docs, model).count() == docs.count() and toxicity.score_texts(empty, model).count() == 0
+    assert toxicity.fit_toxicity(known, labels.where("toxic = 0")).weights == {}
+    assert toxicity.fit_toxicity(empty, labels.limit(0)).weights == {}
 
 
 def test_toxicity_learns_once_from_near_copies():
     texts = [f"{prose(5, 80)} end{i}".encode() for i in range(20)] + [prose(i, 80).encode() for i in range(6, 9)]
-    assert toxicity.unlike_texts(texts) == [texts[0], *texts[20:]]
-    assert toxicity.unlike_texts([b"", b"", b"one", b"one"]) == [b"", b"one"]
+    assert toxicity.unlike_texts([toxicity.near_marks(t) for t in texts]) == [0, 20, 21, 22]
+    assert toxicity.unlike_texts([toxicity.near_marks(t) for t in (b"", None, b"one", b"one")]) == [0, 2]
     assert toxicity.features(None) == {}
