@@ -7,12 +7,14 @@ such text (pigeonhole), so an automaton over all pieces finds every candidate
 place in one pass. Each candidate is then verified by a regular expression
 with bounded errors, which also gives the exact span.
 
-A null or empty text has no notices. Rows are judged one by one; other columns
-pass through.
+A null or empty text has no notices, an empty table gives an empty one. Rows are
+judged one by one, so repeated rows get equal results; other columns pass
+through, except one named like the result, which is replaced.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import lru_cache
 
 import regex
@@ -33,6 +35,13 @@ NOTICES = {
     "mozilla public license version": "mpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "cc by sa": "cc-by-sa",
+    "cc0 public domain dedication": "cc0",
+    "gnu affero general public license": "agpl",
+    "under the isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "eclipse public license": "epl",
 }
 CHARACTERS_AN_EDIT = 10
 # Other ASCII than letters and digits separates words; A-Z become a-z.
@@ -100,23 +109,31 @@ def find_notices(text: bytes) -> dict:
                 spans[notice, start, end] = 0
                 continue
             edits = len(notice) // CHARACTERS_AN_EDIT
-            low, high = max(start - edits, 0), end + edits
             if not edits:
                 continue
+            # The search sees no further than its end, so that lies behind a word, or far
+            # enough into a very long one that no match can reach it.
+            low, high = max(start - edits, 0), line.find(" ", end + edits, end + 3 * edits + 1)
+            high = min(end + 3 * edits + 1, len(line)) if high < 0 else high
             found = patterns[notice].search(line, low, high)
-            if found and sum(found.fuzzy_counts):
+            if found and sum(found.fuzzy_counts) and line[found.end() : found.end() + 1] in ("", " "):
                 a, b = found.span()
                 a, b = a + (line[a:b] != line[a:b].lstrip()), b - (line[a:b] != line[a:b].rstrip())
                 spans.setdefault((notice, a, b), sum(found.fuzzy_counts))
-    notices = []
-    for (notice, start, end), errors in sorted(spans.items(), key=lambda x: (x[0][1], x[0][2], x[0][0])):
-        exact = errors and any(n == notice and e == 0 and a < end and start < b for (n, a, b), e in spans.items())
-        if not exact:
-            first = line.count(" ", 0, start)
-            notices.append(
-                {"notice": notice, "label": NOTICES[notice], "first_word": first,
-                 "end_word": first + line.count(" ", start, end) + 1, "errors": errors}
-            )
+    ordered = sorted(spans.items(), key=lambda x: (x[0][1], x[0][2], x[0][0]))
+    exact = {notice: [a for (n, a, _), errors in ordered if n == notice and not errors] for notice in NOTICES}
+    notices, word, counted = [], 0, 0
+    for (notice, start, end), errors in ordered:
+        if errors:
+            # Exact places of one notice don't overlap, so the last to start before this end decides.
+            before = bisect_left(exact[notice], end)
+            if before and exact[notice][before - 1] + len(notice) > start:
+                continue
+        word, counted = word + line.count(" ", counted, start), start
+        notices.append(
+            {"notice": notice, "label": NOTICES[notice], "first_word": word,
+             "end_word": word + line.count(" ", start, end) + 1, "errors": errors}
+        )
     return {"n_words": len(words), "notices": notices}
 
 

@@ -184,6 +184,36 @@ def test_notices_are_found_with_small_errors():
     assert license_scan.find_notices(b"") == {"n_words": 0, "notices": []}
 
 
+def edits_between(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_notices_equal_a_search_of_all_places(spark, docs, empty):
+    """Licence phrases with made-up spelling errors between made-up words."""
+    rng = random.Random(3)
+    for _ in range(60):
+        notice = rng.choice(list(license_scan.NOTICES))
+        letters = list(notice)
+        for _ in range(rng.randint(0, len(notice) // 10 + 2)):
+            letters[rng.randrange(len(letters))] = rng.choice("abcdefgh ")
+        line = " ".join(f"{prose(rng.randrange(99), 3)} {''.join(letters)} {prose(rng.randrange(99), 3)}".split())
+        words = line.split()
+        near = min(edits_between(notice, " ".join(words[i:j])) for i in range(len(words)) for j in range(i + 1, len(words) + 1))
+        found = [n for n in license_scan.find_notices(line.encode())["notices"] if n["notice"] == notice]
+        assert bool(found) == (near <= len(notice) // 10)
+        for n in found:
+            assert edits_between(notice, " ".join(words[n["first_word"] : n["end_word"]])) == n["errors"]
+    assert license_scan.find_notices(b"apache license version 2abcdefgh")["notices"] == []
+    many = license_scan.find_notices(b"under the mit license under the mitt license " * 25_000)["notices"]
+    assert len(many) == 50_000 and many[-1]["first_word"] == 8 * 25_000 - 4
+    assert license_scan.scan_licenses(docs).count() == docs.count() and license_scan.scan_licenses(empty).count() == 0
+
+
 def test_likeness_follows_shared_words():
     a, b = prose(1, 300), prose(2, 300)
     prints = [fingerprints.fingerprint(t.encode()) for t in (a, a[: len(a) // 2] + b[len(b) // 2 :], b, "")]
