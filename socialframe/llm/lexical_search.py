@@ -166,7 +166,7 @@ def _search_block(docs: DataFrame, texts: list[bytes], k: int) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
         best = BestTexts(known.n_items, k)
-        most = max(1, SCORES_HELD // known.n_items)
+        most = max(1, SCORES_HELD // max(known.n_items, 1))
         for batch in batches:
             for start in range(0, batch.num_rows, most):
                 some = batch.slice(start, most)

@@ -75,13 +75,13 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
 
     ``rates`` has one row per source. Columns of ``docs`` stay as they are.
     """
-    rates, _ = materialize(rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate")), "rates")
-    rated = docs.join(rates, F.col("source").eqNullSafe(F.col("__source")), "left")
-    chance = _chance(F.lit(seed), "doc_id", "text")
-    count = poisson_count(F.col("__chance"), F.coalesce("__rate", F.lit(1.0)))
+    rates, _ = materialize(rates.select("source", "rate"), "rates")
+    # The whole row travels in one column, so its names can't clash with others.
+    rated = docs.select(F.struct("*").alias("row")).join(rates, F.col("row.source").eqNullSafe(F.col("source")), "left")
+    count = poisson_count(F.col("chance"), F.coalesce("rate", F.lit(1.0)))
     copies = (
-        rated.withColumn("__chance", chance).withColumn("__count", count).where("__count > 0")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__count"))))
-        .withColumn("__place", F.xxhash64(F.lit(seed + 1), "doc_id", "__copy", "__chance"))
+        rated.withColumn("chance", _chance(F.lit(seed), "row.doc_id", "row.text")).withColumn("count", count).where("count > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+        .select("row", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy", "chance").alias("place"))
     )
-    return copies.repartition("__place").sortWithinPartitions("__place").select(*docs.columns)
+    return copies.repartition("place").sortWithinPartitions("place").select("row.*")

@@ -173,7 +173,7 @@ def search_block(rows: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _open_keys(members: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_keys(members: DataFrame, measured: DataFrame, roots: DataFrame, state: RunState) -> DataFrame:
     """``key, node, root`` of sets that may have links across the groups under a key."""
     of_centre = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
     distance = F.when(F.col("node") == F.col("centre"), 0.0).otherwise(F.coalesce("distance", F.lit(RULED_OUT)))
@@ -181,9 +181,11 @@ def _open_keys(members: DataFrame, measured: DataFrame, roots: DataFrame) -> Dat
         members.join(roots, "node", "left").join(of_centre, "centre", "left").join(measured, ["node", "centre"], "left")
         .select("key", "node", F.coalesce("root", "node").alias("root"), F.coalesce("centre_root", "centre").alias("centre_root"), distance.alias("distance"))
     )
+    # Both are stored, so adaptive execution can split a key with very many sets.
+    rows = state.keep(rows)
     outside = F.col("root") != F.col("centre_root")
     nearest = rows.where(outside).groupBy("key").agg((F.min("distance") - (1 - LINKED / 100) - 1e-9).alias("nearest"))
-    return rows.join(nearest, "key").where(outside | (F.col("distance") >= F.col("nearest"))).select("key", "node", "root")
+    return rows.join(state.keep(nearest), "key").where(outside | (F.col("distance") >= F.col("nearest"))).select("key", "node", "root")
 
 
 def _blocks(rows: DataFrame, nodes: DataFrame, state: RunState) -> DataFrame:
@@ -242,7 +244,7 @@ def link_sets(docs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     )
     roots = state.keep(connected_components(measured.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
 
-    rest = state.keep(_blocks(_open_keys(members, measured.drop("linked"), roots), nodes, state))
+    rest = state.keep(_blocks(_open_keys(members, measured.drop("linked"), roots, state), nodes, state))
     sets = full_sets(rest.select("node").distinct())
     searched = rest.join(nodes.select("node", "registers"), "node").join(sets, "node").groupBy("block").applyInArrow(search_block, "a bigint, b bigint")
     links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(searched)

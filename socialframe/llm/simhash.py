@@ -213,15 +213,14 @@ def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataF
 
     Columns stay as they are; of rows with equal id and text one stays.
     """
-    kept = near_duplicates(docs, shingle, distance).where("keep").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("doc_id").isNull().alias("__unnamed"), F.col("digest").alias("__digest")
-    ).distinct()
-    named = docs.withColumns(
-        {"__id": F.coalesce("doc_id", F.lit(-1)), "__unnamed": F.col("doc_id").isNull(), "__digest": F.xxhash64("text")}
-    )
-    keys = ["__id", "__unnamed", "__digest"]
+    keys = ["id", "unnamed", "digest"]
+
+    def named(text_digest) -> list:
+        return [F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("doc_id").isNull().alias("unnamed"), text_digest.alias("digest")]
+
+    kept = near_duplicates(docs, shingle, distance).where("keep").select(named(F.col("digest"))).distinct()
+    # The whole row travels in one column, so its names can't clash with others.
+    rows = docs.select(F.struct("*").alias("row"), *named(F.xxhash64("text")))
     order = Window.partitionBy(*keys).orderBy(*keys)
-    return (
-        named.join(kept, keys, "left_semi").withColumn("__copy", F.row_number().over(order)).where("__copy = 1")
-        .select(*docs.columns)
-    )
+    first = rows.join(kept, keys, "left_semi").withColumn("copy", F.row_number().over(order)).where("copy = 1")
+    return first.select("row.*")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import string
 from collections import Counter
 
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 from socialframe.llm import (
     fingerprints,
     hilbert_shards,
+    lexical_search,
     license_scan,
     mixing,
     packing,
     quality_rules,
     secret_scan,
+    set_sketch,
     simhash,
+    source_divergence,
     substring_dedup,
     toxicity,
 )
@@ -328,3 +333,130 @@ def test_toxicity_learns_once_from_near_copies():
     assert toxicity.unlike_texts([toxicity.near_marks(t) for t in texts]) == [0, 20, 21, 22]
     assert toxicity.unlike_texts([toxicity.near_marks(t) for t in (b"", None, b"one", b"one")]) == [0, 2]
     assert toxicity.features(None) == {}
+
+
+# Terms as their definitions put them, for plain versions of the operators.
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+ITEM_TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def plain_search(rows, items, k):
+    texts = [(i, Counter(ITEM_TERM.findall((t or "").translate(LOWER)))) for i, t in rows]
+    texts = [(i, c) for i, c in texts if c]
+    n_all, n_terms = len(texts), sum(c.total() for _, c in texts)
+    holding = Counter(t for _, c in texts for t in c)
+    for item, text in items:
+        found = []
+        for i, c in texts:
+            norm = 25 + 75 * c.total() * n_all // n_terms
+            score = sum(
+                math.floor(1000 * math.log((2 * n_all + 2) / (2 * holding[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * norm))
+                for t in ITEM_TERM.findall((text or "").translate(LOWER)) if t in c
+            )
+            if score > 0:
+                found.append((-score, i is None, i))
+        yield from ((item, rank + 1, i, -s) for rank, (s, _, i) in enumerate(sorted(found, key=lambda f: f[:2] + (f[2] or 0,))[:k]))
+
+
+def test_search_equals_a_scan_of_all_texts(spark, docs, empty, monkeypatch):
+    rows = [(r[0], r[1]) for r in corpus()]
+    items = [(1, f"{prose(10, 9)} {prose(2, 20)}"), (2, "EIN wort, ein é"), (3, None), (4, "nowhere"), (5, prose(1, 5) * 2), (1, "wort")]
+    table = spark.createDataFrame(items + items[:1], "item_id bigint, text string").withColumn("meta.doc", F.lit(1))
+    want = Counter(plain_search(rows, items, 3))
+    assert Counter(map(tuple, lexical_search.search_items(docs.withColumn("score", F.lit(1)), table, 3).collect())) == want
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 60)  # several passes
+    assert Counter(map(tuple, lexical_search.search_items(docs, table, 3).collect())) == want
+    assert lexical_search.search_items(empty, table).count() == lexical_search.search_items(docs, table.limit(0)).count() == 0
+
+
+def plain_audit(rows, most):
+    used, texts = {}, {}
+    for _, text, lang, source, _ in rows:
+        counts = Counter(LETTERS.findall((text or "").translate(LOWER)))
+        used.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(counts)
+        texts.setdefault(lang or "", Counter()).update(counts.keys())
+    for lang, groups in used.items():
+        kept = [t for t, n in texts[lang].items() if n >= 3]
+
+        def shares(counts, kept=kept):
+            total = sum(counts[t] for t in kept) + len(kept)
+            return {t: 1 + 10**9 * (counts[t] + 1) // total for t in kept}
+
+        usual = shares(sum(groups.values(), Counter()))
+        known = {s: shares(c) for s, c in groups.items()}
+        for source, p in known.items():
+            pairs = sorted((-sum((p[t] - q[t]) ** 2 // q[t] for t in kept), o) for o, q in known.items() if o != source)
+            marks = sorted((-((p[t] - usual[t]) ** 2 // usual[t]), t.encode()) for t in kept if groups[source][t] and p[t] > usual[t])
+            yield from ((lang, source, "pair", o, -v, i + 1) for i, (v, o) in enumerate(pairs))
+            yield from ((lang, source, "term", t.decode(), -v, i + 1) for i, (v, t) in enumerate(marks[:most]))
+
+
+def test_source_audit_equals_plain_counts(spark, empty, monkeypatch):
+    words = [prose(i, 1) for i in range(40)]
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(words[i % 3 * 5 :], k=60)).title(), "en", f"s{i % 3}", 1) for i in range(30)]
+    rows += [(40, None, "en", "silent", 1), (41, "one é", None, None, 1), (42, "Zwei", "de", "a", 1), (43, None, "de", None, 1), rows[0]]
+    table = spark.createDataFrame(rows, SCHEMA).withColumn("meta.term", F.lit(1)).repartition(4)
+    want = Counter(plain_audit(rows, 7))
+    assert Counter(map(tuple, source_divergence.audit_sources(table, 7).collect())) == want
+    monkeypatch.setattr(source_divergence, "COUNTED_AT_ONCE", 50)
+    assert Counter(map(tuple, source_divergence.audit_sources(table, 7).collect())) == want
+    assert source_divergence.audit_sources(empty).count() == 0
+
+
+def overlapping_texts() -> list[tuple]:
+    """Made-up texts: copies, near copies of a hub that are too far from each other, chains, odd ones."""
+    rng, hub = random.Random(4), prose(50, 300).split()
+    texts = [" ".join(hub)]
+    for _ in range(60):
+        own = hub[:]
+        for at in rng.sample(range(300), 7):
+            own[at] = prose(rng.randrange(1 << 30), 1)
+        texts.append(" ".join(own))
+    texts += [texts[5], texts[5].upper(), None, "", " ", "one two", "One  two", "one two three", prose(51, 40)]
+    texts += [" ".join(hub[i * 12 :] + prose(60 + i, i * 12 + 1).split()) for i in range(6)]
+    return [(1000 - i, t) for i, t in enumerate(texts)] + [(None, texts[7]), (None, "alone at last")]
+
+
+def plain_groups(rows) -> Counter:
+    sets = []
+    for _, text in rows:
+        words = (text or "").translate(LOWER).split()
+        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+    label = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(a & sets[j])
+            if common and 100 * common >= 80 * (len(a) + len(sets[j]) - common) and label[i] != label[j]:
+                label = [label[i] if x == label[j] else x for x in label]
+    first = {}
+    for x, (i, _) in zip(label, rows, strict=True):
+        first[x] = min(filter(None, (first.get(x), i)), default=None)
+    return Counter((i, len(s), first[x], i == first[x]) for x, (i, _), s in zip(label, rows, sets, strict=True))
+
+
+@pytest.mark.parametrize("block", [1 << 21, 1500])
+def test_overlapping_sets_form_groups(spark, empty, monkeypatch, block):
+    monkeypatch.setattr(set_sketch, "BLOCK", block)
+    rows = overlapping_texts()
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("meta.node", F.lit(1)).repartition(3)
+    got = set_sketch.near_duplicate_sets(table).drop("digest").collect()
+    assert Counter(map(tuple, got)) == plain_groups(rows)
+    assert set_sketch.near_duplicate_sets(empty).count() == 0
+
+
+def test_registers_estimate_similarity():
+    a, b = (set_sketch.shingles(" ".join(prose(70, 3000).split()[i : i + 2000]).encode()) for i in (0, 200))
+    one, two = (set_sketch.registers(h) for h in (a, b))
+    near, possible = set_sketch.similarity(*(np.array([x]) for x in ((one > two).sum(), (one < two).sum(), len(a), len(b))))
+    assert abs(near[0] - 9 / 11) < 0.15 and possible[0]
+    merged = set_sketch.registers(np.union1d(a, b))
+    assert np.array_equal(merged, np.maximum(one, two))
+
+
+def test_rows_with_clashing_names_stay_as_they_are(docs):
+    odd = docs.withColumns({"meta.lang": F.lit("x"), "__rate": F.lit(1), "copy": F.lit(2), "id": F.lit(3), "row": F.lit(4)})
+    mixed, single = mixing.mix_sources(odd, mixing.source_rates(odd, 0.5)), simhash.one_per_group(odd)
+    for out in (mixed, single):
+        assert out.columns == odd.columns and out.distinct().exceptAll(odd.distinct()).count() == 0 and out.count()
