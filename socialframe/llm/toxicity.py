@@ -30,10 +30,11 @@ through untouched.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ LEAST_EVIDENCE = 2.0
 DEFAULT_PRIOR = 0.1
 # Densities are summed as whole numbers of this part, so sums don't depend on order.
 UNITS = 1 << 20
+SUMS_HELD = 200_000
 
 # ASCII letters in lower case; other ASCII becomes a space, the rest stays.
 _LETTERS = bytes(
@@ -154,6 +156,31 @@ def train(
     return ToxicityModel({f: float(theta[i]) for f, i in slot.items()}, float(theta[-1]))
 
 
+def _feature_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``feature, texts, toxic, usual``: toxic texts with a feature, and its density on both sides.
+
+    Sums are sent on whenever ``SUMS_HELD`` features have come together.
+    """
+
+    def sent() -> pa.RecordBatch:
+        columns = zip(*sums.values(), strict=True) if sums else ([], [], [])
+        names = ["feature", "texts", "toxic", "usual"]
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.binary()), *[pa.array(c, pa.int64()) for c in columns]], names)
+
+    sums: dict[bytes, list[int]] = {}
+    for batch in batches:
+        for toxic, text in zip(*batch.columns, strict=True):
+            side = 1 if toxic.as_py() else 2
+            for feature, density in features(text.as_py()).items():
+                entry = sums.setdefault(feature, [0, 0, 0])
+                entry[0] += side == 1
+                entry[side] += round(density * UNITS)
+            if len(sums) >= SUMS_HELD:
+                yield sent()
+                sums.clear()
+    yield sent()
+
+
 def _some_ids(ids: DataFrame, most: int) -> DataFrame:
     """The ``most`` ids with the smallest hashes; a share of all ids is sorted for it."""
     order = F.pmod(F.xxhash64("doc_id", F.lit("training rows")), F.lit(1 << 40))
@@ -190,12 +217,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     names = ["doc_id", "toxic", "digest"]
     texts = state.keep(sample.join(F.broadcast(taken), names).dropDuplicates(names).select(*names, "text"))
 
-    dense = T.MapType(T.BinaryType(), T.LongType())
-    found = map_text(lambda t: [(f, round(x * UNITS)) for f, x in features(t).items()], dense, F.col("text"))
-    totals = texts.select("toxic", F.explode(found).alias("feature", "density")).groupBy("feature").agg(
-        F.count_if("toxic").alias("texts"), F.sum(F.when(F.col("toxic"), F.col("density"))).alias("toxic"),
-        F.coalesce(F.sum(F.when(~F.col("toxic"), F.col("density"))), F.lit(0)).alias("usual"),
-    )
+    parts = texts.select("toxic", "text").mapInArrow(_feature_totals, "feature binary, texts bigint, toxic bigint, usual bigint")
+    totals = parts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "usual")])
     scale = n_toxic / (len(kept) - n_toxic)
     expected = scale * (F.col("usual") / UNITS + 0.3)
     likely = totals.where("texts >= 3").withColumn("expected", expected).where(F.col("toxic") / UNITS > 2 * F.col("expected"))
