@@ -4,8 +4,8 @@
   of degrees keyed by member id.
 * ``merge_access_summary`` adds one batch of the log to per-visitor totals
   and distinct pages. Distinct counts are not additive, so the table keeps
-  the access ids and (visitor, page) pairs already counted as append-only
-  parts; a batch counts only what they do not hold yet.
+  what was counted as bitmaps: one bit per access id, and one bit per page in
+  each visitor's own bitmaps. A batch counts only bits that are not set yet.
 * ``compact_access_log`` rewrites the log without redelivered copies into a
   table partitioned by event date, adding only access ids it lacks.
 
@@ -15,7 +15,7 @@ records its batch id, so replaying a merged batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from socialframe.functions import event_date
 from socialframe.operators.accesses import distinct_accesses
 from socialframe.operators.relational import degree
 from socialframe.schemas import ACCESS_LOG_SCHEMA
-from socialframe.session import scratch_dir
+from socialframe.session import RunState, materialize, remove_own_folder, scratch_dir
 from socialframe.sources.versioned import VersionedTable, sum_merge
 from socialframe.tables import load_table
 
@@ -35,8 +35,23 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("distinct_pages", T.LongType()),
     ]
 )
-SEEN_IDS_SCHEMA = T.StructType([T.StructField("access_id", T.LongType())])
-SEEN_PAIRS_SCHEMA = T.StructType([T.StructField("by_who", T.LongType()), T.StructField("what_page", T.LongType())])
+COUNTED_IDS_SCHEMA = T.StructType(
+    [
+        T.StructField("id_range", T.LongType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("bits", T.BinaryType()),
+    ]
+)
+COUNTED_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("by_who", T.LongType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("bits", T.BinaryType()),
+    ]
+)
+# A bitmap holds 32,768 ids; 1,024 bitmaps in a row make one id range, the unit
+# by which a merge chooses what it reads.
+BITMAPS_PER_RANGE = 1024
 COMPACTED_SCHEMA = T.StructType(ACCESS_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
@@ -84,39 +99,83 @@ def rel_id_batches(friendships: DataFrame, n_batches: int) -> list[tuple[str, Da
 # ---------------------------------------------------- access summary table
 
 
+def _bit_is_set(bits: Column, position: Column) -> Column:
+    """Whether the bit at ``position`` is set in a bitmap; false for a null bitmap."""
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+
+
+def _new_ids(ids: DataFrame, table: VersionedTable) -> DataFrame:
+    """Rows of ``ids`` whose access id has no bit in the table yet.
+
+    Access ids rise with time, so a batch falls into few id ranges. Only their
+    numbers reach the driver, one for 33 million ids, and as a pushed filter
+    they spare the scan all other bitmaps.
+    """
+    ids = ids.withColumn("bucket", F.bitmap_bucket_number("access_id")).withColumn(
+        "id_range", F.floor(F.col("bucket") / BITMAPS_PER_RANGE)
+    )
+    touched = [r[0] for r in ids.select("id_range").distinct().collect()]
+    counted = (
+        table.read_all("counted_ids", COUNTED_IDS_SCHEMA)
+        .where(F.col("id_range").isin(touched))
+        .groupBy("bucket")
+        .agg(F.bitmap_or_agg("bits").alias("bits"))
+    )
+    position = F.bitmap_bit_position("access_id")
+    return ids.join(counted, "bucket", "left").where(~_bit_is_set(F.col("bits"), position)).drop("bits")
+
+
+def _page_bits(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    """Per visitor and page bucket of a batch: its bits and how many of them are new."""
+    batch = (
+        rows.where(F.col("what_page").isNotNull())
+        .groupBy("by_who", F.bitmap_bucket_number("what_page").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("what_page")).alias("bits"))
+    )
+    counted = (
+        table.read_all("counted_pages", COUNTED_PAGES_SCHEMA)
+        .join(batch.select("by_who", "bucket"), ["by_who", "bucket"], "left_semi")
+    )
+    both = batch.withColumn("old", F.lit(None).cast("binary")).unionByName(counted.withColumn("old", F.col("bits")))
+    return (
+        both.groupBy("by_who", "bucket")
+        .agg(F.bitmap_or_agg("bits").alias("bits"), F.bitmap_or_agg("old").alias("old"))
+        .withColumn("n_new", F.bitmap_count("bits") - F.bitmap_count("old"))
+        .where("n_new > 0")
+    )
+
+
 def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | list[str]) -> bool:
     """Merge one batch of the access log into the per-visitor summary at ``root``.
 
-    Ids and pairs already counted are found by semi-joining the (large) seen
-    sets with the (small) batch, which the planner can do with the batch
-    broadcast; only the few hits are then removed from the batch.
+    The batch's bitmaps are built by partial aggregates, so the busiest visitor
+    sends one row per task and bucket. Bitmaps without a new bit aren't stored
+    again. Returns False (and changes nothing) when ``batch_id`` was merged before.
     """
     table = VersionedTable(spark, root)
     if isinstance(batch_id, str) and batch_id in table.merged_batches():
         return False
-    rows = batch.select("access_id", "by_who", "what_page")
-    ids = rows.select("access_id", "by_who").distinct()
-    pairs = rows.where(F.col("what_page").isNotNull()).select("by_who", "what_page").distinct()
-    seen_ids = table.read_all("seen_ids", SEEN_IDS_SCHEMA)
-    seen_pairs = table.read_all("seen_pairs", SEEN_PAIRS_SCHEMA)
-    known_ids = seen_ids.join(ids.select("access_id"), "access_id", "left_semi")
-    known_pairs = seen_pairs.join(pairs, ["by_who", "what_page"], "left_semi")
-    new_ids = ids.join(known_ids, "access_id", "left_anti")
-    new_pairs = pairs.join(known_pairs, ["by_who", "what_page"], "left_anti")
+    run = RunState(spark, "access_summary_merge")
+    new_ids = run.keep(_new_ids(batch.select("access_id", "by_who").distinct(), table))
+    new_pages = run.keep(_page_bits(batch, table))
     delta = (
         new_ids.groupBy("by_who").agg(F.count(F.lit(1)).alias("total_accesses"))
-        .join(new_pairs.groupBy("by_who").agg(F.count(F.lit(1)).alias("distinct_pages")), "by_who", "full")
+        .join(new_pages.groupBy("by_who").agg(F.sum("n_new").alias("distinct_pages")), "by_who", "full")
     )
     current = table.read("summary", SUMMARY_SCHEMA)
-    merged = sum_merge(current, delta, "by_who", ["total_accesses", "distinct_pages"])
+    id_bits = new_ids.groupBy("id_range", "bucket").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("access_id")).alias("bits")
+    )
     table.commit(
         {
-            "summary": merged,
-            "seen_ids": new_ids.select("access_id"),
-            "seen_pairs": new_pairs,
+            "summary": sum_merge(current, delta, "by_who", ["total_accesses", "distinct_pages"]),
+            "counted_ids": id_bits.sortWithinPartitions("id_range"),
+            "counted_pages": new_pages.select("by_who", "bucket", "bits"),
         },
         batch_id,
     )
+    run.release_all_but(0)
     return True
 
 
@@ -145,21 +204,33 @@ def compact_access_log(spark: SparkSession, access_log: DataFrame, target: str)
     """Add the log's access ids missing from ``target``, partitioned by event date.
 
     Copies collapse to one row per ``access_id``; rows already in the target
-    are skipped, so reruns and overlapping inputs add nothing. Rows are
-    range-partitioned on (event date, access id) before writing, which gives
-    every date several files of similar size however uneven the dates are.
+    are skipped, so reruns and overlapping inputs add nothing. Copies share
+    their event date, so only the target's partitions of the log's own dates
+    are read; just these dates reach the driver. The new rows are stored once
+    and then range-partitioned on (event date, access id), which gives every
+    date several files of similar size however uneven the dates are.
     Appends go through Spark's output committer, so a failed run leaves no
     visible rows. Returns the target's contents.
     """
-    rows = distinct_accesses(access_log).withColumn("event_date", event_date())
-    existing = read_compacted(spark, target)
-    fresh = rows.join(existing.select("access_id"), "access_id", "left_anti").select(*COMPACTED_SCHEMA.fieldNames())
+    dated = access_log.withColumn("event_date", event_date())
+    dates = [r[0] for r in dated.select("event_date").distinct().collect()]
+    in_dates = F.col("event_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        in_dates = in_dates | F.col("event_date").isNull()
+    existing = read_compacted(spark, target).where(in_dates)
+    fresh, path = materialize(
+        distinct_accesses(dated)
+        .join(existing.select("access_id"), "access_id", "left_anti")
+        .select(*COMPACTED_SCHEMA.fieldNames()),
+        "new_accesses",
+    )
     (
         fresh.repartitionByRange("event_date", "access_id")
         .write.mode("append")
         .partitionBy("event_date")
         .parquet(target)
     )
+    remove_own_folder(spark, path)
     return read_compacted(spark, target)
 
 

@@ -47,6 +47,33 @@ def test_access_summary_copy_in_later_batch(spark, tmp_path):
     assert [tuple(r) for r in M.read_access_summary(spark, root).collect()] == [(5, 3, 1)]
 
 
+def test_access_summary_of_ids_in_far_buckets(spark, tmp_path):
+    # Made-up log: ids at the edges of bitmaps, below zero and far apart, in three overlapping batches.
+    ids = [-40000, -1, 0, 1, 32767, 32768, 32769, 65536, 65537, 10**9, 10**12]
+    rows = [(a, a % 3, p) for a in ids for p in (ids[a % 7],)] + [(7, 1, None)]
+    df = spark.createDataFrame(rows, "access_id long, by_who long, what_page long")
+    root = str(tmp_path / "far")
+    for name, part in (("low", "access_id < 32768"), ("odd", "access_id % 2 = 1"), ("all", "true")):
+        assert M.merge_access_summary(spark, root, df.where(part), name)
+    want = [(v, sum(r[1] == v for r in rows), len({r[2] for r in rows if r[1] == v} - {None})) for v in (0, 1, 2)]
+    assert_same_rows(M.read_access_summary(spark, root), want)
+    # All bits are set, so nothing was left to store by a fourth batch.
+    M.merge_access_summary(spark, root, df, "again")
+    table = M.VersionedTable(spark, root)
+    assert table.read("counted_ids", M.COUNTED_IDS_SCHEMA).count() == 0
+    assert table.read("counted_pages", M.COUNTED_PAGES_SCHEMA).count() == 0
+
+
+def test_compaction_reads_only_the_dates_of_its_input(spark, tmp_path):
+    # Made-up log over three event dates and one access without a time.
+    rows = [(1, 5, 7, "x", 10, None), (2, 5, 7, "x", 3000, None), (3, 5, 7, "x", None, None), (4, 6, 7, "x", 6000, None)]
+    log = spark.createDataFrame(rows, M.ACCESS_LOG_SCHEMA)
+    target = str(tmp_path / "dates")
+    M.compact_access_log(spark, log.where("access_id < 3"), target)
+    out = M.compact_access_log(spark, log.where("access_id > 1").union(log.where("access_id = 3")), target)
+    assert sorted(r["access_id"] for r in out.collect()) == [1, 2, 3, 4]
+
+
 def test_compaction_rerun(spark, folder, tmp_path):
     target = str(tmp_path / "compacted")
     log = load_table(spark, folder, "access_log")
