@@ -384,6 +384,53 @@ def friend_activity_feed(friendships: DataFrame, access_log: DataFrame, k: int =
     return ranked.select("id", "rank", "friend_id", "access_id", "what_page", "access_type", event_time().alias("accessed_at"))
 
 
+def visits_after_friends(access_log: DataFrame, friendships: DataFrame, within_minutes: int = 10_080) -> DataFrame:
+    """Accesses that followed a friend's access to the same page, with the latest one before.
+
+    Accesses are folded to one row per visitor, page and minute, which also
+    removes redelivered copies. Friends' rows for pages that a member visited
+    are folded by minute again, so the sorted history of one member and page
+    grows with the log's length in minutes, not with the number of accesses.
+    The inputs of both joins are stored, so that adaptive execution can split
+    busy visitors and members with very many friends.
+    """
+    timed = access_log.where(F.col("what_page").isNotNull() & F.col("access_time").isNotNull())
+    visits, _ = materialize(
+        timed.groupBy("by_who", "what_page", "access_time").agg(F.max("access_id").alias("access_id")), "visits"
+    )
+    pairs, _ = materialize(friend_pairs(friendships), "friend-pairs")
+    pages, _ = materialize(visits.select(F.col("by_who").alias("id"), "what_page").distinct(), "visited-pages")
+    friends = (
+        pairs.join(visits.withColumnRenamed("by_who", "friend_id"), "friend_id")
+        .join(pages, ["id", "what_page"], "left_semi")
+        .groupBy("id", "what_page", "access_time")
+        .agg(F.max(F.struct("access_id", "friend_id")).alias("friend"))
+        .withColumn("friend", F.struct("friend.*", "access_time"))
+    )
+    own = visits.select(F.col("by_who").alias("id"), "what_page", "access_time", F.lit(True).alias("own"))
+    # From the earliest minute on; in one minute a member's own row comes first
+    # and so doesn't see what friends did in it.
+    history = Window.partitionBy("id", "what_page").orderBy(F.desc("access_time"), F.col("own").desc_nulls_last())
+    before = F.last("friend", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
+    followed = (
+        own.unionByName(friends, allowMissingColumns=True)
+        .withColumn("before", before)
+        .where(F.col("own") & (F.col("before.access_time") - F.col("access_time") <= within_minutes))
+        .select(F.col("id").alias("by_who"), "what_page", "access_time", "before")
+    )
+    return (
+        timed.select("access_id", "by_who", "what_page", "access_time")
+        .join(followed, ["by_who", "what_page", "access_time"])
+        .dropDuplicates(["access_id"])
+        .select(
+            "access_id", "by_who", "what_page",
+            F.col("before.access_id").alias("friend_access_id"),
+            F.col("before.friend_id").alias("friend_id"),
+            (F.col("before.access_time") - F.col("access_time")).alias("minutes_after"),
+        )
+    )
+
+
 # ------------------------------------------------- entry points over a folder
 
 
@@ -502,6 +549,11 @@ def friend_activity_feed_job(spark, folder, k=20):
     return materialize(feed, "friend-feed")[0]
 
 
+def visits_after_friends_job(spark, folder, within_minutes=10_080):
+    """Accesses that followed a friend's access to the same page within a week."""
+    return visits_after_friends(_t(spark, folder, "access_log"), _t(spark, folder, "friendships"), within_minutes)
+
+
 # ---------------------------------------------- the same results in SQL (DuckDB)
 
 _EVENT = "(TIMESTAMP '2027-01-01 00:00:00' - to_minutes({}))"
@@ -675,3 +727,13 @@ SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY access_time, access_
        friend_id, access_id, what_page, access_type, (TIMESTAMP '2027-01-01 00:00:00' - to_minutes(access_time)) AS accessed_at
 FROM f JOIN a ON friend_id = by_who QUALIFY rank <= 20
 """
+
+VISITS_AFTER_FRIENDS_SQL = "WITH " + _FRIEND_PAIRS_CTE.strip() + """,
+a AS (SELECT DISTINCT access_id, by_who, what_page, access_time FROM access_log
+      WHERE what_page IS NOT NULL AND access_time IS NOT NULL)
+SELECT a.access_id, a.by_who, a.what_page, b.access_id AS friend_access_id, b.by_who AS friend_id,
+       b.access_time - a.access_time AS minutes_after
+FROM a JOIN a b ON b.what_page = a.what_page AND b.access_time - a.access_time BETWEEN 1 AND 10080
+JOIN f ON f.x = a.by_who AND f.y = b.by_who
+QUALIFY row_number() OVER (PARTITION BY a.access_id ORDER BY b.access_time, b.access_id DESC) = 1
+"""

@@ -30,6 +30,7 @@ CASES = [
     (A.monthly_cohort_retention_job, A.COHORT_RETENTION_SQL),
     (A.session_length_distribution_job, A.SESSION_LENGTHS_SQL),
     (A.friend_activity_feed_job, A.FRIEND_FEED_SQL),
+    (A.visits_after_friends_job, A.VISITS_AFTER_FRIENDS_SQL),
 ]
 
 
