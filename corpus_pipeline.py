@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame that is stored
 and read again as the next stage's ``docs``. All but the last return the columns
-of ``documents``.
+of ``documents``, further columns included. Null and empty texts pass every stage
+as documents without words; with an empty table each stage returns an empty one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from socialframe.llm.jobs import (
     WINDOW,
     default_tokenizer,
 )
-from socialframe.session import materialize
+from socialframe.session import RunState
 from socialframe.tables import load_table
 
 
@@ -58,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``."""
-    docs = load_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    """All stages over the documents of ``folder``.
+
+    A stage's table is deleted once the next one is stored.
+    """
+    docs, state = load_table(spark, folder, "documents"), RunState(spark, "corpus-stage")
+    for _, stage in STAGES:
+        docs = state.keep(stage(spark, docs, folder))
+        state.release_all_but(1)
     return docs
