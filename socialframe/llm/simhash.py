@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from socialframe.llm.components import connected_components, star_edges
 from socialframe.llm.rows import map_text
-from socialframe.session import materialize
+from socialframe.session import RunState, materialize
 
 HASH_SEED = 42
 GOLAY_BITS, GOLAY_RADIUS = 23, 3
@@ -177,12 +177,15 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     ``prints`` holds distinct fingerprints in ``fp``. Those without a link are
     left out.
     """
-    copies, _ = materialize(_copies(prints, anchors, distance), "anchors")
-    sizes, _ = materialize(copies.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "crowded")
+    state = RunState(prints.sparkSession, "anchors")
+    copies = state.keep(_copies(prints, anchors, distance))
+    sizes = state.keep(copies.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
     near = _links(copies.join(sizes, "anchor", "left_anti"), distance)
     crowded = copies.join(sizes, "anchor", "left_semi").select("fp").distinct()
     near = near.unionByName(_links(_copies(crowded, points, distance), distance))
-    return connected_components(near).select(F.col("node").alias("fp"), "root")
+    roots = connected_components(near).select(F.col("node").alias("fp"), "root")
+    state.release_all_but(0)
+    return roots
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -197,11 +200,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     kind = map_text(lambda text: fingerprint(text, shingle), T.LongType(), F.col("text"))
     rows, _ = materialize(docs.select("doc_id", F.xxhash64("text").alias("digest"), kind.alias("fp")), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
-    prints, _ = materialize(rows.groupBy("fp").agg(first), "distinct")
-    roots, _ = materialize(link_fingerprints(prints, distance), "roots")
+    state = RunState(docs.sparkSession, "simhash-groups")
+    prints = state.keep(rows.groupBy("fp").agg(first))
+    roots = state.keep(link_fingerprints(prints, distance))
     groups = prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    lowest, _ = materialize(groups.groupBy("root").agg(F.min("first").alias("lowest")), "lowest")
+    lowest = state.keep(groups.groupBy("root").agg(F.min("first").alias("lowest")))
     groups, _ = materialize(groups.join(lowest, "root").select("fp", "lowest"), "groups")
+    state.release_all_but(0)
     return rows.join(groups, "fp").select(
         "doc_id", "digest", F.col("fp").alias("fingerprint"), F.col("lowest.doc_id").alias("component_id"),
         (F.col("lowest.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("lowest.digest") == F.col("digest"))).alias("keep"),
