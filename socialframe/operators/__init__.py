@@ -5,4 +5,5 @@
 * ``accesses``   -- access-log specific building blocks (dedup, pair counts)
 * ``sketches``   -- bounded-memory approximate aggregates and sampling
 * ``graph``      -- iterative friendship-graph algorithms
+* ``overlaps``   -- common members of lists, counted block against block
 """
