@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from socialframe.plans import learning
+from socialframe.plans import accesses, learning
 
 
 def plan_rows(df, metric: str, node_name: str = "") -> int:
@@ -45,3 +45,7 @@ def log(spark):
 
 def test_link_features_joins(friendships, log):
     assert plan_rows(learning.link_features(friendships, log.withColumn("what_page", F.pmod("what_page", F.lit(200)))), "numOutputRows", "Join") < 100_000
+
+
+def test_visits_after_friends_joins(friendships, log):
+    assert plan_rows(accesses.visits_after_friends(log, friendships), "numOutputRows", "Join") < 100_000
