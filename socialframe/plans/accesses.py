@@ -375,17 +375,25 @@ def friend_activity_feed(friendships: DataFrame, access_log: DataFrame, k: int =
     No feed can hold more than a friend's own ``k`` latest accesses, so each
     visitor is cut down to those before they fan out to friends. Redelivered
     copies share a dense rank, which spares a pass that removes them from the
-    whole log. The latest accesses are written out before the join, so that adaptive
-    execution can split the friends of a member with very many.
+    whole log. Of a member's friends only the ``k`` seen last can be in the feed,
+    with accesses no older than the last one of the ``k``-th of them. Both inputs of
+    the last join are written out, so that adaptive execution can split the friends
+    of a member with very many.
     """
     rows = access_log.where(F.col("what_page").isNotNull() & F.col("access_time").isNotNull())
     latest = Window.partitionBy("by_who").orderBy("access_time", F.desc("access_id"))
     own = rows.select("by_who", "access_id", "what_page", "access_type", "access_time")
     own = own.withColumn("own_rank", F.dense_rank().over(latest)).where(F.col("own_rank") <= k)
     own, _ = materialize(own.dropDuplicates(["access_id"]).drop("own_rank").withColumnRenamed("by_who", "friend_id"), "latest-accesses")
-    pairs, _ = materialize(friend_pairs(friendships), "friend-pairs")
+    seen = own.groupBy("friend_id").agg(F.min("access_time").alias("seen"))
+    pairs = friend_pairs(friendships).join(seen, "friend_id")
+    pairs = pairs.withColumn("place", F.rank().over(Window.partitionBy("id").orderBy("seen"))).where(F.col("place") <= k)
+    all_friends = Window.partitionBy("id")
+    oldest = F.when(F.count(F.lit(1)).over(all_friends) >= k, F.max("seen").over(all_friends))
+    pairs, _ = materialize(pairs.select("id", "friend_id", oldest.alias("oldest")), "friend-pairs")
     feed = Window.partitionBy("id").orderBy("access_time", F.desc("access_id"))
-    ranked = pairs.join(own, "friend_id").withColumn("rank", F.row_number().over(feed)).where(F.col("rank") <= k)
+    recent = pairs.join(own, "friend_id").where(F.col("oldest").isNull() | (F.col("access_time") <= F.col("oldest")))
+    ranked = recent.withColumn("rank", F.row_number().over(feed)).where(F.col("rank") <= k)
     return ranked.select("id", "rank", "friend_id", "access_id", "what_page", "access_type", event_time().alias("accessed_at"))
 
 

@@ -49,3 +49,7 @@ def test_link_features_joins(friendships, log):
 
 def test_visits_after_friends_joins(friendships, log):
     assert plan_rows(accesses.visits_after_friends(log, friendships), "numOutputRows", "Join") < 100_000
+
+
+def test_friend_activity_feed_joins(friendships, log):
+    assert plan_rows(accesses.friend_activity_feed(friendships, log), "numOutputRows", "Join") < 100_000
