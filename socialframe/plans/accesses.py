@@ -309,26 +309,35 @@ def monthly_active_users(access_log: DataFrame) -> DataFrame:
 def session_length_distribution(access_log: DataFrame, gaps=(10, 20, 30, 60, 120)) -> DataFrame:
     """``gap_minutes, length_minutes, n_accesses, n_sessions`` under several gaps.
 
-    As in ``visitor_sessions`` accesses are first counted per visitor and minute. The
-    session numbers of all gaps come from one ordered pass over these rows.
+    As in ``visitor_sessions`` accesses are first counted per visitor and minute. One
+    ordered pass over these rows carries the start of the running session of every
+    gap along, and gives a session's length and size at its last row. So only the
+    lengths and sizes are grouped, never the sessions.
     """
     timed = access_log.where(F.col("access_time").isNotNull())
     minutes = timed.groupBy("by_who", "access_time").agg(F.countDistinct("access_id").alias("n"))
     w = Window.partitionBy("by_who").orderBy(F.col("access_time").desc())
-    pause = F.lag("access_time").over(w) - F.col("access_time")
-    numbers = [
-        F.struct(
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = minutes.select(
+        "by_who", "access_time", "n",
+        (F.lag("access_time").over(w) - F.col("access_time")).alias("before"),
+        (F.col("access_time") - F.lead("access_time").over(w)).alias("after"),
+        F.sum("n").over(running).alias("total"),
+    )
+    start = F.struct("access_time", (F.col("total") - F.col("n")).alias("earlier"))
+    starts = [
+        F.last(F.when(F.col("before").isNull() | (F.col("before") > gap), start), ignorenulls=True).over(running).alias(f"start_{gap}")
+        for gap in gaps
+    ]
+    ended = [
+        F.when(F.col("after").isNull() | (F.col("after") > gap), F.struct(
             F.lit(gap).alias("gap_minutes"),
-            F.sum(F.when(F.col("pause") > gap, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("session_no"),
-        )
+            (F.col(f"start_{gap}.access_time") - F.col("access_time")).alias("length_minutes"),
+            (F.col("total") - F.col(f"start_{gap}.earlier")).alias("n_accesses"),
+        ))
         for gap in gaps
     ]
-    dealt = minutes.withColumn("pause", pause).select("by_who", "access_time", "n", F.array(*numbers).alias("numbers"))
-    sessions = (
-        dealt.select("by_who", "access_time", "n", F.inline("numbers"))
-        .groupBy("gap_minutes", "by_who", "session_no")
-        .agg((F.max("access_time") - F.min("access_time")).alias("length_minutes"), F.sum("n").alias("n_accesses"))
-    )
+    sessions = rows.select("access_time", "after", "total", *starts).select(F.inline(F.array_compact(F.array(*ended))))
     return sessions.groupBy("gap_minutes", "length_minutes", "n_accesses").agg(F.count(F.lit(1)).alias("n_sessions"))
 
 
