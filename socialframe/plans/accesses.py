@@ -196,16 +196,17 @@ def visitor_latest_access(access_log: DataFrame) -> DataFrame:
 
 
 def daily_activity(access_log: DataFrame) -> DataFrame:
-    """Per event date: distinct accesses, visitors and pages."""
-    return (
-        access_log.where(F.col("access_time").isNotNull())
-        .groupBy(event_date().alias("event_date"))
-        .agg(
-            F.countDistinct("access_id").alias("n_accesses"),
-            F.countDistinct("by_who").alias("n_visitors"),
-            F.countDistinct("what_page").alias("n_pages"),
-        )
+    """Per event date: distinct accesses, visitors and pages.
+
+    Each is counted by itself: counted together, a task would hold the distinct
+    values of all three at once.
+    """
+    dated = access_log.where(F.col("access_time").isNotNull()).withColumn("event_date", event_date())
+    accesses, visitors, pages = (
+        dated.groupBy("event_date").agg(F.countDistinct(column).alias(name))
+        for column, name in (("access_id", "n_accesses"), ("by_who", "n_visitors"), ("what_page", "n_pages"))
     )
+    return accesses.join(visitors, "event_date").join(pages, "event_date")
 
 
 def _floor_div(c, d: int):

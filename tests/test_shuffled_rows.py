@@ -59,3 +59,7 @@ def test_session_lengths_group_sessions_only(spark):
     # one visitor, an access every minute: one session under each of five gaps
     log = spark.range(5000).select(F.col("id").alias("access_id"), F.lit(1).alias("by_who"), F.col("id").alias("access_time"))
     assert plan_rows(accesses.session_length_distribution(log), "numOutputRows", "GenerateExec") == 5
+
+
+def test_daily_activity_counts_one_column_at_a_time(log):
+    assert plan_rows(accesses.daily_activity(log), "numOutputRows", "ExpandExec") == 0
