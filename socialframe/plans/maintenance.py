@@ -4,8 +4,8 @@
   of degrees keyed by member id.
 * ``merge_access_summary`` adds one batch of the log to per-visitor totals
   and distinct pages. Distinct counts are not additive, so the table keeps
-  what was counted as bitmaps: one bit per access id, and one bit per page in
-  each visitor's own bitmaps. A batch counts only bits that are not set yet.
+  what was counted: access ids, which are dense, as bitmaps, and a visitor's
+  pages, which are few among many, as rows. A batch counts only what is new.
 * ``compact_access_log`` rewrites the log without redelivered copies into a
   table partitioned by event date, adding only access ids it lacks.
 
@@ -45,13 +45,13 @@ COUNTED_IDS_SCHEMA = T.StructType(
 COUNTED_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("by_who", T.LongType()),
-        T.StructField("bucket", T.LongType()),
-        T.StructField("bits", T.BinaryType()),
+        T.StructField("what_page", T.LongType()),
     ]
 )
 # A bitmap holds 32,768 ids; 1,024 bitmaps in a row make one id range, the unit
 # by which a merge chooses what it reads.
 BITMAPS_PER_RANGE = 1024
+IDS_PER_TASK = 500_000
 COMPACTED_SCHEMA = T.StructType(ACCESS_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
@@ -106,8 +106,10 @@ def _bit_is_set(bits: Column, position: Column) -> Column:
 
 
 def _new_ids(ids: DataFrame, table: VersionedTable) -> DataFrame:
-    """Rows of ``ids`` whose access id has no bit in the table yet.
+    """Distinct rows of ``ids`` whose access id has no bit in the table yet.
 
+    The ids of a bitmap are brought together first, so each bitmap is built in
+    one piece and not once in every task; a task gets about ``IDS_PER_TASK``.
     Access ids rise with time, so a batch falls into few id ranges. Only their
     numbers reach the driver, one for 33 million ids, and as a pushed filter
     they spare the scan all other bitmaps.
@@ -115,7 +117,9 @@ def _new_ids(ids: DataFrame, table: VersionedTable) -> DataFrame:
     ids = ids.withColumn("bucket", F.bitmap_bucket_number("access_id")).withColumn(
         "id_range", F.floor(F.col("bucket") / BITMAPS_PER_RANGE)
     )
-    touched = [r[0] for r in ids.select("id_range").distinct().collect()]
+    ranges = ids.groupBy("id_range").agg(F.count(F.lit(1))).collect()
+    touched = [r[0] for r in ranges]
+    ids = ids.repartition(1 + sum(r[1] for r in ranges) // IDS_PER_TASK, "bucket").distinct()
     counted = (
         table.read_all("counted_ids", COUNTED_IDS_SCHEMA)
         .where(F.col("id_range").isin(touched))
@@ -126,42 +130,29 @@ def _new_ids(ids: DataFrame, table: VersionedTable) -> DataFrame:
     return ids.join(counted, "bucket", "left").where(~_bit_is_set(F.col("bits"), position)).drop("bits")
 
 
-def _page_bits(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    """Per visitor and page bucket of a batch: its bits and how many of them are new."""
-    batch = (
-        rows.where(F.col("what_page").isNotNull())
-        .groupBy("by_who", F.bitmap_bucket_number("what_page").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("what_page")).alias("bits"))
-    )
-    counted = (
-        table.read_all("counted_pages", COUNTED_PAGES_SCHEMA)
-        .join(batch.select("by_who", "bucket"), ["by_who", "bucket"], "left_semi")
-    )
-    both = batch.withColumn("old", F.lit(None).cast("binary")).unionByName(counted.withColumn("old", F.col("bits")))
-    return (
-        both.groupBy("by_who", "bucket")
-        .agg(F.bitmap_or_agg("bits").alias("bits"), F.bitmap_or_agg("old").alias("old"))
-        .withColumn("n_new", F.bitmap_count("bits") - F.bitmap_count("old"))
-        .where("n_new > 0")
-    )
+def _new_pages(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    """Distinct visitors and pages of a batch that the table doesn't have yet."""
+    counted = table.read_all("counted_pages", COUNTED_PAGES_SCHEMA)
+    pairs = rows.where(F.col("what_page").isNotNull()).select("by_who", "what_page").distinct()
+    same = F.col("p.by_who").eqNullSafe(F.col("c.by_who")) & (F.col("p.what_page") == F.col("c.what_page"))
+    return pairs.alias("p").join(counted.alias("c"), same, "left_anti")
 
 
 def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | list[str]) -> bool:
     """Merge one batch of the access log into the per-visitor summary at ``root``.
 
-    The batch's bitmaps are built by partial aggregates, so the busiest visitor
-    sends one row per task and bucket. Bitmaps without a new bit aren't stored
-    again. Returns False (and changes nothing) when ``batch_id`` was merged before.
+    Only ids and pages that weren't counted before are stored. Returns False
+    (and changes nothing) when ``batch_id`` was merged before.
     """
     table = VersionedTable(spark, root)
     if isinstance(batch_id, str) and batch_id in table.merged_batches():
         return False
     run = RunState(spark, "access_summary_merge")
-    new_ids = run.keep(_new_ids(batch.select("access_id", "by_who").distinct(), table))
-    new_pages = run.keep(_page_bits(batch, table))
+    new_ids = run.keep(_new_ids(batch.select("access_id", "by_who"), table))
+    new_pages = run.keep(_new_pages(batch, table))
     delta = (
         new_ids.groupBy("by_who").agg(F.count(F.lit(1)).alias("total_accesses"))
-        .join(new_pages.groupBy("by_who").agg(F.sum("n_new").alias("distinct_pages")), "by_who", "full")
+        .join(new_pages.groupBy("by_who").agg(F.count(F.lit(1)).alias("distinct_pages")), "by_who", "full")
     )
     current = table.read("summary", SUMMARY_SCHEMA)
     id_bits = new_ids.groupBy("id_range", "bucket").agg(
@@ -171,7 +162,7 @@ def merge_access_summary(spark: SparkSession, root: str, batch: DataFrame, batch
         {
             "summary": sum_merge(current, delta, "by_who", ["total_accesses", "distinct_pages"]),
             "counted_ids": id_bits.sortWithinPartitions("id_range"),
-            "counted_pages": new_pages.select("by_who", "bucket", "bits"),
+            "counted_pages": new_pages,
         },
         batch_id,
     )

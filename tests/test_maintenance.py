@@ -64,6 +64,16 @@ def test_access_summary_of_ids_in_far_buckets(spark, tmp_path):
     assert table.read("counted_pages", M.COUNTED_PAGES_SCHEMA).count() == 0
 
 
+def test_counted_pages_take_a_row_each(spark, tmp_path):
+    # Made-up log: pages so far apart that each would take a bitmap of its own.
+    rows = [(i, i % 50, (i % 7) * 10**9, "x", 10, None) for i in range(700)]
+    root = str(tmp_path / "pages")
+    M.merge_access_summary(spark, root, spark.createDataFrame(rows, M.ACCESS_LOG_SCHEMA), "a")
+    stored = spark.read.parquet(M.VersionedTable(spark, root).path(1, "counted_pages"))
+    assert_same_rows(stored.select("by_who", "what_page"), {(r[1], r[2]) for r in rows})
+    assert all(kind == "bigint" for _, kind in stored.dtypes)
+
+
 def test_compaction_reads_only_the_dates_of_its_input(spark, tmp_path):
     # Made-up log over three event dates and one access without a time.
     rows = [(1, 5, 7, "x", 10, None), (2, 5, 7, "x", 3000, None), (3, 5, 7, "x", None, None), (4, 6, 7, "x", 6000, None)]
